@@ -29,9 +29,13 @@ def _norm(s: pd.Series) -> pd.Series:
         if getattr(s.dt, "tz", None) is not None:
             s = s.dt.tz_convert("UTC").dt.tz_localize(None)
         return s.astype("datetime64[us]").astype("int64").where(s.notna(), None).astype(object)
+    if isinstance(s.dtype, pd.api.extensions.ExtensionDtype):
+        if pd.api.types.is_float_dtype(s) or pd.api.types.is_integer_dtype(s):
+            return s.astype("float64")
+        s = s.astype(object)
     if s.dtype == object:
         def fix(v):
-            if v is None or (isinstance(v, float) and math.isnan(v)):
+            if v is None or v is pd.NA or (isinstance(v, float) and math.isnan(v)):
                 return None
             if hasattr(v, "isoformat") and not isinstance(v, str):
                 ts = pd.Timestamp(v)
