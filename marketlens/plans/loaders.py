@@ -14,14 +14,14 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-def clean_bar_table(spark: SparkSession, root: str) -> DataFrame:
+def clean_bar_table(spark: SparkSession, root: str, cluster_by_symbol: bool = False) -> DataFrame:
     """Clean bars: per (symbol, ts) the latest download, with its UTC date."""
-    return clean_bars(table(spark, root, "bars"))
+    return clean_bars(table(spark, root, "bars"), cluster_by_symbol)
 
 
 def filled_bar_table(spark: SparkSession, root: str) -> DataFrame:
     """Clean bars with OHLCV gaps filled within each symbol."""
-    bars = clean_bar_table(spark, root).select("symbol", "ts", "date", *OHLCV)
+    bars = clean_bar_table(spark, root, True).select("symbol", "ts", "date", *OHLCV)
     return fill_gaps(bars)
 
 

@@ -31,11 +31,11 @@ def ingest_bars(spark: SparkSession, root: str) -> DataFrame:
     Side output ``listed_without_bars``: listed symbols that have no bar.
     """
     bars = table(spark, root, "bars")
-    clean = clean_bar_table(spark, root).select(*CLEAN_BAR_COLUMNS)
+    clean = clean_bar_table(spark, root, cluster_by_symbol=True).select(*CLEAN_BAR_COLUMNS)
     path = output_dir(spark, "clean_bars")
     write_table(listed_without_bars(table(spark, root, "listings"), bars),
                 output_dir(spark, "listed_without_bars"))
-    return written(clean.repartition("symbol"), path, partition_by=["symbol"])
+    return written(clean, path, partition_by=["symbol"])
 
 
 def bar_files_roundtrip(spark: SparkSession, root: str) -> DataFrame:
@@ -109,7 +109,7 @@ def fill_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def bar_positions(spark: SparkSession, root: str) -> DataFrame:
     """0-based position of each clean bar within its symbol."""
-    return positions(clean_bar_table(spark, root).select("symbol", "ts"))
+    return positions(clean_bar_table(spark, root, True).select("symbol", "ts"))
 
 
 def drawdown_series(spark: SparkSession, root: str) -> DataFrame:

@@ -14,14 +14,20 @@ BAR_VALUES = ["open", "high", "low", "close", "volume", "dividends",
 CLEAN_BAR_COLUMNS = ["symbol", "ts", "date", *BAR_VALUES, "fetched_at"]
 
 
-def clean_bars(bars: DataFrame) -> DataFrame:
+def clean_bars(bars: DataFrame, cluster_by_symbol: bool = False) -> DataFrame:
     """One bar per (symbol, ts): the download with the greatest ``fetched_at``.
 
     Written as a grouped ``max_by`` so Spark combines map-side before the
     shuffle; the key is (symbol, ts), so even a symbol holding a large share
     of all bars spreads over many reducers.  Values are copied unchanged,
     nulls included, and a later revision wins even when its value is null.
+
+    With ``cluster_by_symbol`` the bars are hash-partitioned by symbol
+    instead, which the per-symbol windows that follow then reuse: one
+    exchange instead of two.
     """
+    if cluster_by_symbol:
+        bars = bars.repartition("symbol")
     latest = (
         bars.groupBy("symbol", "ts")
         .agg(F.max_by(F.struct(*BAR_VALUES, "fetched_at"), "fetched_at").alias("b"))
