@@ -76,3 +76,96 @@ def metrics_summary(metrics: DataFrame, forecast_symbols: DataFrame) -> DataFram
     return m.crossJoin(skipped).select(
         "evaluated", "skipped", "mean_rmse", "mean_mae", "mean_mape", "mean_r2",
         "best_symbol", "worst_symbol")
+
+
+# A next-close model: least squares on summary features of the 60-bar window.
+# The sufficient statistics (sums of feature products) are ordinary grouped
+# aggregates; only the small per-symbol solve runs in Python.
+MODEL_KIND = "window-linear-v1"
+WINDOW_FEATURES = ["bias", "close_last", "close_mean5", "close_mean20", "close_mean60",
+                   "high_last", "low_last", "volume_last"]
+
+
+def _mean_close(x: Column, k: int) -> Column:
+    tail = F.slice(x, -k, k)
+    total = F.aggregate(tail, F.lit(0.0), lambda acc, r: acc + F.coalesce(r[2], F.lit(0.0)))
+    return total / F.lit(float(k))
+
+
+def window_features(x: Column) -> Column:
+    """Array of WINDOW_FEATURES computed from a window of [high, low, close, volume]."""
+    last = F.element_at(x, -1)
+    return F.array(
+        F.lit(1.0),
+        F.coalesce(last[2], F.lit(0.0)),
+        _mean_close(x, 5), _mean_close(x, 20), _mean_close(x, 60),
+        F.coalesce(last[0], F.lit(0.0)),
+        F.coalesce(last[1], F.lit(0.0)),
+        F.coalesce(last[3], F.lit(0.0)),
+    )
+
+
+def fit_forecasters(train: DataFrame) -> DataFrame:
+    """One least-squares next-close model per symbol from its training windows.
+
+    Columns: symbol, train_samples, train_mse (scaled units), model (binary
+    JSON holding the coefficients).  A fit that would not beat the mean of
+    the targets falls back to that mean, so the training error never
+    exceeds the targets' variance.
+    """
+    k = len(WINDOW_FEATURES)
+    feats = train.select("symbol", window_features(F.col("x")).alias("f"),
+                         F.col("y_scaled").alias("y")).where(F.col("y").isNotNull())
+    f, y = F.col("f"), F.col("y")
+    sums = [F.sum(f[i] * f[j]).alias(f"a_{i}_{j}") for i in range(k) for j in range(i, k)]
+    sums += [F.sum(f[i] * y).alias(f"b_{i}") for i in range(k)]
+    stats = feats.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy"), F.sum(y * y).alias("syy"), *sums)
+    schema = "symbol string, train_samples bigint, train_mse double, model binary"
+    names = list(WINDOW_FEATURES)
+
+    # Self-contained so that workers need not import this package.
+    def solve(batches):
+        import json
+
+        import numpy as np
+        import pandas as pd
+
+        for pdf in batches:
+            out = []
+            for _, r in pdf.iterrows():
+                a = np.zeros((k, k))
+                for i in range(k):
+                    for j in range(i, k):
+                        a[i, j] = a[j, i] = r[f"a_{i}_{j}"]
+                b = np.array([r[f"b_{i}"] for i in range(k)])
+                n, sy, syy = float(r["n"]), float(r["sy"]), float(r["syy"])
+                w = np.linalg.lstsq(a, b, rcond=None)[0]
+                mse = (syy - 2 * w @ b + w @ a @ w) / n
+                var = max(syy / n - (sy / n) ** 2, 0.0)
+                if not np.isfinite(mse) or mse > var:
+                    w = np.zeros(k)
+                    w[0] = sy / n
+                    mse = var
+                blob = json.dumps({"kind": MODEL_KIND, "features": names,
+                                   "coef": [float(v) for v in w]}).encode()
+                out.append((r["symbol"], int(n), float(max(mse, 0.0)), blob))
+            yield pd.DataFrame(out, columns=["symbol", "train_samples", "train_mse", "model"])
+
+    return stats.mapInPandas(solve, schema)
+
+
+def model_coefficients(models: DataFrame) -> DataFrame:
+    """Decode the stored model blobs back to coefficient arrays (JVM side)."""
+    spec = "struct<kind:string,features:array<string>,coef:array<double>>"
+    return models.select("symbol", F.from_json(F.col("model").cast("string"), spec)
+                         .getField("coef").alias("coef"))
+
+
+def predict_scaled(windows: DataFrame, models: DataFrame) -> DataFrame:
+    """Add ``prediction`` (scaled) to windows of symbols that have a model."""
+    coef = model_coefficients(models)
+    joined = windows.join(coef, "symbol")
+    dot = F.aggregate(F.zip_with(window_features(F.col("x")), F.col("coef"),
+                                 lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
+    return joined.withColumn("prediction", dot).drop("coef")

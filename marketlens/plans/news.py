@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.operators import classifier as clf
 from marketlens.operators import forecast as fc
 from marketlens.operators import labels as lb
 from marketlens.operators import signals as sg
-from marketlens.plans.loaders import clean_bar_table, table, write_table, written
+from marketlens.plans.loaders import checkpointed, clean_bar_table, table, written
 from marketlens.session import output_dir, run_dir
 from marketlens.sources.label_store import read_label_store, upsert_label_store
+from marketlens.sources.news import news_table as news_table_of
 
 
 def _headlines(spark: SparkSession, root: str) -> DataFrame:
@@ -84,3 +86,34 @@ def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
 def metrics_summary(spark: SparkSession, root: str) -> DataFrame:
     """One-row summary of forecast errors across symbols."""
     return fc.metrics_summary(forecast_accuracy_rows(spark, root), table(spark, root, "forecasts"))
+
+
+def news_table_rows(spark: SparkSession, root: str) -> DataFrame:
+    return news_table_of(table(spark, root, "news_items"))
+
+
+def news_table(spark: SparkSession, root: str) -> DataFrame:
+    """Normalised headlines per fetch, written and read back."""
+    return written(news_table_rows(spark, root), output_dir(spark, "news"))
+
+
+def trained_classifier(spark: SparkSession, root: str):
+    """Fit the headline classifier on the training split and save it."""
+    parts = clf.prompt_parts(checkpointed(training_rows(spark, root)))
+    model = clf.fit_classifier(parts.where("split = 'train'"))
+    model.write().overwrite().save(output_dir(spark, "headline_classifier"))
+    return model, parts
+
+
+def train_text_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Train the headline classifier and report its accuracy per split."""
+    model, parts = trained_classifier(spark, root)
+    return clf.split_accuracy(model, parts)
+
+
+def classify_headlines(spark: SparkSession, root: str) -> DataFrame:
+    """Label every normalised headline with the trained classifier."""
+    model, _ = trained_classifier(spark, root)
+    rows = news_table_rows(spark, root).select("symbol", "fetched_at", "feed_pos", "headline")
+    return clf.classify(model, rows).select(
+        "symbol", "fetched_at", "feed_pos", "headline", "sentiment", "confidence")

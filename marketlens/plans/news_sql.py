@@ -128,3 +128,64 @@ SELECT count(*) AS evaluated,
   (SELECT symbol FROM metrics ORDER BY rmse ASC, symbol ASC LIMIT 1) AS best_symbol,
   (SELECT symbol FROM metrics ORDER BY rmse DESC, symbol ASC LIMIT 1) AS worst_symbol
 FROM metrics"""
+
+_TRIM = "regexp_replace({x}, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')"
+
+
+def _xml(tag: str) -> str:
+    raw = f"regexp_extract(body, '<{tag}(?:\\s[^>]*)?>([^<]*)</{tag}>', 1)"
+    decoded = raw
+    for ent, ch in [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "''"),
+                    ("&apos;", "''"), ("&amp;", "&")]:
+        decoded = f"replace({decoded}, '{ent}', '{ch}')"
+    return f"CASE WHEN body ~ '.*<{tag}(\\s[^>]*)?>.*' THEN {decoded} END"
+
+
+def _nonempty(*xs: str) -> str:
+    return "coalesce(" + ", ".join(f"nullif({x}, '')" for x in xs) + ")"
+
+
+NEWS_CTE = """
+flag AS (
+  SELECT *, bool_or(channel = 'api') OVER (PARTITION BY symbol, fetched_at) AS has_api
+  FROM news_items
+), api AS (
+  SELECT symbol, fetched_at, feed_pos,
+    coalesce(try_cast(nullif(json_extract_string(body, '$.content.pubDate'), '')
+                      AS TIMESTAMPTZ),
+             to_timestamp(try_cast(json_extract_string(body, '$.providerPublishTime')
+                                   AS BIGINT)),
+             to_timestamp(0)) AS ts,
+    """ + _TRIM.format(x=_nonempty("json_extract_string(body, '$.title')",
+                                   "json_extract_string(body, '$.content.title')")) + """
+      AS headline,
+    coalesce(""" + _nonempty("json_extract_string(body, '$.publisher')",
+                             "json_extract_string(body, '$.provider.displayName')",
+                             "json_extract_string(body, '$.content.provider.displayName')"
+                             ) + """, 'Yahoo Finance') AS source,
+    coalesce(""" + _nonempty("json_extract_string(body, '$.link')",
+                             "json_extract_string(body, '$.content.canonicalUrl.url')",
+                             "json_extract_string(body, '$.content.clickThroughUrl.url')"
+                             ) + """, '') AS url
+  FROM flag WHERE channel = 'api' AND json_valid(body)
+), rss AS (
+  SELECT symbol, fetched_at, feed_pos,
+    try_strptime(regexp_replace(trim(""" + _xml("pubDate") + """), '^[A-Za-z]+,\\s*', ''),
+                 '%d %b %Y %H:%M:%S %z') AS ts,
+    """ + _TRIM.format(x=_xml("title")) + """ AS headline,
+    coalesce(nullif(""" + _xml("source") + """, ''), 'Yahoo Finance') AS source,
+    coalesce(""" + _xml("link") + """, '') AS url
+  FROM flag WHERE channel = 'rss' AND NOT has_api AND body LIKE '%</item>'
+), all_rows AS (
+  SELECT * FROM api UNION ALL SELECT * FROM rss WHERE ts IS NOT NULL
+), kept AS (
+  SELECT a.* FROM all_rows a JOIN (SELECT DISTINCT symbol, fetched_at FROM news_items) f
+    USING (symbol, fetched_at)
+  WHERE a.ts >= a.fetched_at - INTERVAL 90 DAY AND regexp_matches(a.headline, '\\S')
+), news AS (
+  SELECT symbol, fetched_at, feed_pos, ts, headline, source, url FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, fetched_at ORDER BY feed_pos) AS r
+    FROM kept) WHERE r <= 500
+)"""
+
+NEWS_TABLE_SQL = "WITH " + NEWS_CTE + " SELECT * FROM news"

@@ -53,3 +53,10 @@ def test_training_set_quotas_and_stability(spark, request, which):
     assert sorted(zip(got.text, got.split)) == sorted(zip(again.text, again.split))
     dist = spark_frame(m.label_distribution(spark, root))
     assert dist.rows.sum() == n
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_news_table_matches_reference_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    frames_equal(spark_frame(m.news_table(spark, root)), sql_frame(root, q.NEWS_TABLE_SQL),
+                 ["symbol", "fetched_at", "feed_pos"])
