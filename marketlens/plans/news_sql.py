@@ -189,3 +189,23 @@ flag AS (
 )"""
 
 NEWS_TABLE_SQL = "WITH " + NEWS_CTE + " SELECT * FROM news"
+
+STREAM_LABEL_NEWS_SQL = "WITH " + MOVES_CTE + """
+SELECT h.seq, """ + _DATE.replace("ts", "h.ts") + """ AS date, h.symbol, h.headline,
+       """ + _LABEL.replace("sentiment", "h.sentiment") + """ AS sentiment, h.confidence,
+       m.pct_change * 100 AS price_change, h.source
+FROM scored_headlines h
+LEFT JOIN moves m ON m.symbol = h.symbol AND m.date = """ + _DATE.replace("ts", "h.ts") + """
+WHERE h.ts IS NOT NULL"""
+
+STREAM_UPSERT_LABELS_SQL = "WITH " + MOVES_CTE + """
+SELECT date, symbol, headline, sentiment, confidence, price_change, source, seq FROM (
+  SELECT """ + _DATE.replace("ts", "h.ts") + """ AS date, h.symbol, h.headline,
+         """ + _LABEL.replace("sentiment", "h.sentiment") + """ AS sentiment, h.confidence,
+         m.pct_change * 100 AS price_change, h.source, h.seq,
+         row_number() OVER (PARTITION BY """ + _DATE.replace("ts", "h.ts") + """, h.symbol,
+                            h.headline ORDER BY h.seq DESC) AS rn
+  FROM scored_headlines h
+  LEFT JOIN moves m ON m.symbol = h.symbol AND m.date = """ + _DATE.replace("ts", "h.ts") + """
+  WHERE h.ts IS NOT NULL AND h.ts >= h.scored_at - INTERVAL 7 DAY
+) WHERE rn = 1"""
