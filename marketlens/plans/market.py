@@ -192,3 +192,8 @@ def user_allocation_totals_query(spark: SparkSession, root: str) -> DataFrame:
 def sector_exposure_query(spark: SparkSession, root: str) -> DataFrame:
     """Per investor and sector: recommended symbols, allocation and share."""
     return sector_exposure(recommendation_rows(spark, root))
+
+
+def listed_symbols_without_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Listed symbols that have no bar at all (the bar ingest's side output)."""
+    return listed_without_bars(table(spark, root, "listings"), table(spark, root, "bars"))

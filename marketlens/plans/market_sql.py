@@ -230,3 +230,6 @@ ps AS (SELECT user_id, stock_sector AS sector, count(*) AS symbols,
               sum(recommended_allocation) AS allocation
        FROM recs GROUP BY user_id, stock_sector)
 SELECT *, allocation / sum(allocation) OVER (PARTITION BY user_id) AS share FROM ps"""
+
+LISTED_SYMBOLS_WITHOUT_BARS_SQL = """
+SELECT symbol FROM listings WHERE symbol NOT IN (SELECT DISTINCT symbol FROM bars)"""

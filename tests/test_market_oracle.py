@@ -10,6 +10,8 @@ from tests.compare import frames_equal, spark_frame, sql_frame
 
 CASES = [
     ("ingest_bars", m.ingest_bars, q.INGEST_BARS_SQL, ["symbol", "ts"]),
+    ("listed_symbols_without_bars", m.listed_symbols_without_bars,
+     q.LISTED_SYMBOLS_WITHOUT_BARS_SQL, ["symbol"]),
     ("bar_files_roundtrip", m.bar_files_roundtrip, q.BAR_FILES_ROUNDTRIP_SQL, ["symbol", "ts"]),
     ("symbol_summary", m.symbol_summary, q.SYMBOL_SUMMARY_SQL, ["symbol"]),
     ("price_summary", m.price_summary, q.PRICE_SUMMARY_SQL, None),
