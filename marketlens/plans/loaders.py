@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators.series import OHLCV, fill_gaps
 from marketlens.session import shared_dir
-from marketlens.sources.bars import clean_bars
+from marketlens.sources.bars import BAR_VALUES, clean_bars
 from marketlens.sources.tables import read_table
 
 
@@ -14,14 +16,18 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-def clean_bar_table(spark: SparkSession, root: str, cluster_by_symbol: bool = False) -> DataFrame:
-    """Clean bars: per (symbol, ts) the latest download, with its UTC date."""
-    return clean_bars(table(spark, root, "bars"), cluster_by_symbol)
+def clean_bar_table(spark: SparkSession, root: str, cluster_by_symbol: bool = False,
+                    values: Sequence[str] = BAR_VALUES) -> DataFrame:
+    """Clean bars: per (symbol, ts) the latest download, with its UTC date.
+
+    Only the ``values`` columns (and the keys) are read from the scan.
+    """
+    return clean_bars(table(spark, root, "bars"), cluster_by_symbol, values)
 
 
 def filled_bar_table(spark: SparkSession, root: str) -> DataFrame:
     """Clean bars with OHLCV gaps filled within each symbol."""
-    bars = clean_bar_table(spark, root, True).select("symbol", "ts", "date", *OHLCV)
+    bars = clean_bar_table(spark, root, True, OHLCV).select("symbol", "ts", "date", *OHLCV)
     return fill_gaps(bars)
 
 

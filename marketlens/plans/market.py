@@ -63,7 +63,7 @@ def symbol_summary(spark: SparkSession, root: str) -> DataFrame:
     The total row (symbol NULL) is aggregated from the per-symbol partials,
     so the bars are shuffled once.
     """
-    bars = clean_bar_table(spark, root)
+    bars = clean_bar_table(spark, root, values=["close"])
     per = bars.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("bars"),
         F.min("date").alias("first_date"),
@@ -91,7 +91,7 @@ def symbol_summary(spark: SparkSession, root: str) -> DataFrame:
 def price_summary(spark: SparkSession, root: str) -> DataFrame:
     """One row: clean bar count, date range and close statistics."""
     c = F.col("close")
-    return clean_bar_table(spark, root).agg(
+    return clean_bar_table(spark, root, values=["close"]).agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
@@ -109,7 +109,7 @@ def fill_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def bar_positions(spark: SparkSession, root: str) -> DataFrame:
     """0-based position of each clean bar within its symbol."""
-    return positions(clean_bar_table(spark, root, True).select("symbol", "ts"))
+    return positions(clean_bar_table(spark, root, True, values=[]).select("symbol", "ts"))
 
 
 def drawdown_series(spark: SparkSession, root: str) -> DataFrame:

@@ -18,13 +18,18 @@ def _headlines(spark: SparkSession, root: str) -> DataFrame:
     return table(spark, root, "scored_headlines")
 
 
+def _closes(spark: SparkSession, root: str) -> DataFrame:
+    """Clean bars with only their close: the price moves need nothing else."""
+    return clean_bar_table(spark, root, values=["close"])
+
+
 def headline_price_change(spark: SparkSession, root: str) -> DataFrame:
     """Close-to-close change from the day before each headline day to that day."""
-    return lb.headline_price_change(_headlines(spark, root), clean_bar_table(spark, root))
+    return lb.headline_price_change(_headlines(spark, root), _closes(spark, root))
 
 
 def labeled_news_rows(spark: SparkSession, root: str) -> DataFrame:
-    return lb.labeled_news(_headlines(spark, root), clean_bar_table(spark, root))
+    return lb.labeled_news(_headlines(spark, root), _closes(spark, root))
 
 
 def labeled_news(spark: SparkSession, root: str) -> DataFrame:
@@ -75,7 +80,7 @@ def signal_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecast_accuracy_rows(spark: SparkSession, root: str) -> DataFrame:
-    return fc.forecast_accuracy(table(spark, root, "forecasts"), clean_bar_table(spark, root))
+    return fc.forecast_accuracy(table(spark, root, "forecasts"), _closes(spark, root))
 
 
 def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:

@@ -42,7 +42,7 @@ def daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
 
 def sentiment_by_bar(spark: SparkSession, root: str) -> DataFrame:
     """Each clean bar with its day's sentiment, carried forward per symbol."""
-    bars = clean_bar_table(spark, root, True).select("symbol", "ts", "date")
+    bars = clean_bar_table(spark, root, True, values=[]).select("symbol", "ts", "date")
     daily = s.daily_sentiment(scored_post_rows(spark, root))
     return s.with_daily_sentiment(bars, daily).select("symbol", "ts", "date", *s.DAILY_COLUMNS)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,7 +16,8 @@ BAR_VALUES = ["open", "high", "low", "close", "volume", "dividends",
 CLEAN_BAR_COLUMNS = ["symbol", "ts", "date", *BAR_VALUES, "fetched_at"]
 
 
-def clean_bars(bars: DataFrame, cluster_by_symbol: bool = False) -> DataFrame:
+def clean_bars(bars: DataFrame, cluster_by_symbol: bool = False,
+               values: Sequence[str] = BAR_VALUES) -> DataFrame:
     """One bar per (symbol, ts): the download with the greatest ``fetched_at``.
 
     Written as a grouped ``max_by`` so Spark combines map-side before the
@@ -25,16 +28,22 @@ def clean_bars(bars: DataFrame, cluster_by_symbol: bool = False) -> DataFrame:
     With ``cluster_by_symbol`` the bars are hash-partitioned by symbol
     instead, which the per-symbol windows that follow then reuse: one
     exchange instead of two.
+
+    ``values`` names the bar fields to keep.  They are packed into the
+    ``max_by`` struct, which Catalyst cannot prune afterwards, so a caller
+    needing only a few of them names them here and the scan reads only
+    those columns.
     """
+    values = list(values)
     if cluster_by_symbol:
         bars = bars.repartition("symbol")
     latest = (
         bars.groupBy("symbol", "ts")
-        .agg(F.max_by(F.struct(*BAR_VALUES, "fetched_at"), "fetched_at").alias("b"))
+        .agg(F.max_by(F.struct(*values, "fetched_at"), "fetched_at").alias("b"))
     )
     return latest.select(
         "symbol", "ts", utc_date("ts").alias("date"),
-        *[F.col(f"b.{c}").alias(c) for c in BAR_VALUES],
+        *[F.col(f"b.{c}").alias(c) for c in values],
         F.col("b.fetched_at").alias("fetched_at"),
     )
 
