@@ -20,6 +20,7 @@ from marketlens.plans.loaders import (
     checkpointed, clean_bar_table, filled_bar_table, table, write_table, written,
 )
 from marketlens.session import output_dir
+from marketlens.sources.price_files import read_price_files, write_price_files
 from marketlens.sources.bars import (
     CLEAN_BAR_COLUMNS, listed_without_bars, read_bar_folder, write_bars_by_symbol,
 )
@@ -47,6 +48,19 @@ def bar_files_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     return back.select(*clean.columns)
 
 
+def price_files_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Write clean bars in the collector's CSV layout and read every file back.
+
+    Funds are written with their capital gains column and the other symbols
+    without it, so the read binds files of two different headers.  The bars
+    are checkpointed first because the writer reads them once per header.
+    """
+    clean = checkpointed(clean_bar_table(spark, root).drop("fetched_at"))
+    path = output_dir(spark, "price_files")
+    write_price_files(clean, path)
+    return read_price_files(spark, [path]).select(*clean.columns)
+
+
 def _close_stats(prefix: str = "") -> list:
     c = F.col("close")
     return [

@@ -33,6 +33,9 @@ BAR_FILES_ROUNDTRIP_SQL = "WITH " + CLEAN_BARS_CTE + """
 SELECT symbol, ts, date, open, high, low, close, volume, dividends, stock_splits,
        capital_gains FROM clean"""
 
+# Clean bars written as CSV price files and read back: the clean bars themselves.
+PRICE_FILES_ROUNDTRIP_SQL = BAR_FILES_ROUNDTRIP_SQL
+
 SYMBOL_SUMMARY_SQL = "WITH " + CLEAN_BARS_CTE + """
 SELECT symbol, CAST(1 AS BIGINT) AS symbols, count(*) AS bars, min(date) AS first_date,
        max(date) AS last_date, min(close) AS min_close, max(close) AS max_close,

@@ -13,6 +13,8 @@ CASES = [
     ("listed_symbols_without_bars", m.listed_symbols_without_bars,
      q.LISTED_SYMBOLS_WITHOUT_BARS_SQL, ["symbol"]),
     ("bar_files_roundtrip", m.bar_files_roundtrip, q.BAR_FILES_ROUNDTRIP_SQL, ["symbol", "ts"]),
+    ("price_files_roundtrip", m.price_files_roundtrip, q.PRICE_FILES_ROUNDTRIP_SQL,
+     ["symbol", "ts"]),
     ("symbol_summary", m.symbol_summary, q.SYMBOL_SUMMARY_SQL, ["symbol"]),
     ("price_summary", m.price_summary, q.PRICE_SUMMARY_SQL, None),
     ("fill_gaps", m.fill_gaps, q.FILL_GAPS_SQL, ["symbol", "ts"]),
