@@ -63,3 +63,23 @@ def bar_positions(bars: DataFrame, key: str = "symbol", order: str = "ts") -> Da
         (F.row_number().over(by_symbol(key, order)) - 1).cast("bigint").alias("row_idx"),
         F.count(F.lit(1)).over(whole(key, order)).alias("bars_in_symbol"),
     )
+
+
+def select_symbols(bars: DataFrame, symbols: list[str] | None = None,
+                   columns: list[str] | None = None, key: str = "symbol",
+                   order: str = "ts") -> DataFrame:
+    """Bars of ``symbols`` (all when None) with the value ``columns`` asked for.
+
+    The key, the time and the close are always kept, since every consumer
+    of a price selection needs them.  The symbol filter is a plain ``isin``
+    that reaches the scan, so Parquet skips row groups and, on a table
+    partitioned by symbol, whole folders.
+    """
+    if symbols is not None:
+        bars = bars.where(F.col(key).isin(list(symbols)))
+    if columns is None:
+        return bars
+    keep = [key, order, *[c for c in columns if c not in (key, order)]]
+    if "close" not in keep:
+        keep.append("close")
+    return bars.select(*keep)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import os
 import tempfile
 
@@ -82,3 +84,20 @@ def test_shuffled_header_join_gives_the_same_rows(spark, folder):
     broadcast = _rows(pf.read_price_files(spark, files, "historical_prices"))
     shuffled = _rows(pf.read_price_files(spark, files, "historical_prices", broadcast_files=0))
     assert broadcast == shuffled and len(broadcast) == 4
+
+
+def test_symbol_selection_keeps_close_and_prunes_the_scan(spark, sf001):
+    from marketlens.operators.series import select_symbols
+    from marketlens.sources.tables import read_table
+
+    bars = read_table(spark, sf001, "bars")
+    picked = select_symbols(bars, ["KWX"], ["volume"])
+    assert picked.columns == ["symbol", "ts", "volume", "close"]
+    assert {r.symbol for r in picked.select("symbol").distinct().collect()} <= {"KWX"}
+    assert picked.count() == bars.where("symbol = 'KWX'").count()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        picked.explain()
+    plan = out.getvalue()
+    assert "PushedFilters: [IsNotNull(symbol), EqualTo(symbol,KWX)]" in plan
+    assert select_symbols(bars).count() == bars.count()
