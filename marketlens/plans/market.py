@@ -14,6 +14,7 @@ from marketlens.operators import indicators as ind
 from marketlens.operators.recommend import match_users, sector_exposure, user_allocation_totals
 from marketlens.operators.risk import drawdown_series as drawdowns
 from marketlens.operators.risk import risk_screen as screen_tiers
+from marketlens.operators.risk import sector_momentum as momentum
 from marketlens.operators.risk import stock_features as snapshot
 from marketlens.operators.series import bar_positions as positions
 from marketlens.plans.loaders import (
@@ -208,6 +209,12 @@ def sector_exposure_query(spark: SparkSession, root: str) -> DataFrame:
     return sector_exposure(recommendation_rows(spark, root))
 
 
+def sector_momentum(spark: SparkSession, root: str) -> DataFrame:
+    """Per sector and day: mean 20-bar return and breadth of the sector's symbols."""
+    return momentum(filled_bar_table(spark, root).select("symbol", "ts", "date", "close"),
+                    table(spark, root, "listings"))
+
+
 def listed_symbols_without_bars(spark: SparkSession, root: str) -> DataFrame:
     """Listed symbols that have no bar at all (the bar ingest's side output)."""
     return listed_without_bars(table(spark, root, "listings"), table(spark, root, "bars"))

@@ -236,3 +236,14 @@ SELECT *, allocation / sum(allocation) OVER (PARTITION BY user_id) AS share FROM
 
 LISTED_SYMBOLS_WITHOUT_BARS_SQL = """
 SELECT symbol FROM listings WHERE symbol NOT IN (SELECT DISTINCT symbol FROM bars)"""
+
+SECTOR_MOMENTUM_SQL = "WITH " + FILLED_CTE + """,
+r AS (
+  SELECT symbol, date, """ + _LAG.format(k=20) + """ AS r FROM filled
+)
+SELECT coalesce(l.sector, 'Unknown') AS sector, r.date, count(*) AS symbols,
+       avg(r.r) AS mean_return_20d,
+       avg(CASE WHEN r.r > 0 THEN 1.0 ELSE 0.0 END) AS breadth
+FROM r LEFT JOIN listings l USING (symbol)
+WHERE r.r IS NOT NULL
+GROUP BY 1, 2"""

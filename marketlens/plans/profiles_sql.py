@@ -148,3 +148,25 @@ SELECT user_id,
   END AS projected_value,
   existing_portfolio_value
 FROM investors"""
+
+RISK_PROFILE_DRIFT_SQL = "WITH " + SCORES_CTE + """,
+d AS (
+  SELECT i.user_id, lower(trim(i.risk_preference)) AS stated_preference,
+    0.3 * (1 - (i.age - 25) / 40) + 0.3 * (i.income - 30000) / 170000
+      + 0.4 * i.investment_horizon / 30 AS preference_score,
+    s.risk_score, s.risk_level
+  FROM imputed i JOIN scores s USING (user_id)
+), e AS (
+  SELECT *, CASE WHEN preference_score < 0.33 THEN 'conservative'
+                 WHEN preference_score < 0.67 THEN 'moderate'
+                 WHEN preference_score IS NOT NULL THEN 'aggressive' END
+              AS inferred_preference
+  FROM d
+)
+SELECT user_id, stated_preference, inferred_preference, risk_level, preference_score,
+  risk_score,
+  coalesce(stated_preference = inferred_preference, false) AS matches_inferred,
+  coalesce(stated_preference = risk_level, false) AS matches_level,
+  NOT coalesce(stated_preference = inferred_preference, false)
+    AND NOT coalesce(stated_preference = risk_level, false) AS needs_review
+FROM e"""

@@ -32,6 +32,7 @@ CASES = [
     ("user_allocation_totals", m.user_allocation_totals_query,
      q.USER_ALLOCATION_TOTALS_SQL, ["user_id"]),
     ("sector_exposure", m.sector_exposure_query, q.SECTOR_EXPOSURE_SQL, ["user_id", "sector"]),
+    ("sector_momentum", m.sector_momentum, q.SECTOR_MOMENTUM_SQL, ["sector", "date"]),
 ]
 
 
