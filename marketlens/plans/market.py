@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import indicators as ind
-from marketlens.operators.recommend import match_users, sector_exposure, user_allocation_totals
+from marketlens.operators.recommend import (
+    allocation_totals_by_tier, match_users, sector_exposure, sector_exposure_by_tier,
+)
 from marketlens.operators.risk import drawdown_series as drawdowns
 from marketlens.operators.risk import risk_screen as screen_tiers
 from marketlens.operators.risk import sector_momentum as momentum
@@ -200,12 +202,27 @@ def recommendations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_allocation_totals_query(spark: SparkSession, root: str) -> DataFrame:
-    """Per investor: number of recommended symbols and allocation totals."""
-    return user_allocation_totals(recommendation_rows(spark, root))
+    """Per investor: number of recommended symbols and allocation totals.
+
+    Aggregated per tier and broadcast to investors, so the investor x
+    symbol recommendations are never formed for it.
+    """
+    features = checkpointed(stock_feature_table(spark, root))
+    return allocation_totals_by_tier(table(spark, root, "investors"), screen_tiers(features),
+                                     features)
 
 
 def sector_exposure_query(spark: SparkSession, root: str) -> DataFrame:
-    """Per investor and sector: recommended symbols, allocation and share."""
+    """Per investor and sector: recommended symbols, allocation and share.
+
+    Aggregated per tier and sector and broadcast to investors while that
+    table is small; beyond it, grouped from the recommendations.
+    """
+    features = checkpointed(stock_feature_table(spark, root))
+    by_tier = sector_exposure_by_tier(table(spark, root, "investors"), screen_tiers(features),
+                                      features)
+    if by_tier is not None:
+        return by_tier
     return sector_exposure(recommendation_rows(spark, root))
 
 
