@@ -81,17 +81,50 @@ def with_price_change(rows: DataFrame, clean_bars: DataFrame) -> DataFrame:
     return rows.join(moves, ["symbol", "date"], "left")
 
 
-def labeled_news(headlines: DataFrame, clean_bars: DataFrame,
-                 min_confidence: float = LABEL_CONFIDENCE) -> DataFrame:
-    """Confident labels confirmed by the realised move, move in percent."""
+def confirmed_rows(headlines: DataFrame, clean_bars: DataFrame,
+                   min_confidence: float = LABEL_CONFIDENCE) -> DataFrame:
+    """Scored headline rows (all their columns) that pass the confidence gate
+    and whose label the realised move confirms, with ``pct_change``."""
     rows = dated(headlines).where(F.col("sentiment").isNotNull()
                                   & (F.col("confidence") >= min_confidence))
     moved = with_price_change(rows, clean_bars).where(F.col("pct_change").isNotNull())
-    kept = moved.where(price_confirms(F.col("sentiment"), F.col("pct_change")))
+    return moved.where(price_confirms(F.col("sentiment"), F.col("pct_change")))
+
+
+def labeled_news(headlines: DataFrame, clean_bars: DataFrame,
+                 min_confidence: float = LABEL_CONFIDENCE) -> DataFrame:
+    """Confident labels confirmed by the realised move, move in percent."""
+    kept = confirmed_rows(headlines, clean_bars, min_confidence)
     return kept.withColumn("price_change", F.round(F.col("pct_change") * 100, 4)).select(
         *LABELED_COLUMNS)
 
 
+COVERAGE_STAGES = ["fetched", "normalised", "scored", "confirmed"]
+
+
+def headline_coverage(news_items: DataFrame, news: DataFrame, headlines: DataFrame,
+                      confirmed: DataFrame) -> DataFrame:
+    """Per symbol and UTC day: rows at each stage of the news chain.
+
+    ``fetched`` counts raw items and ``normalised`` dated headlines of the
+    fetches made that day; ``scored`` counts headlines scored in that day's
+    batches and ``confirmed`` those of them that pass the label gates.  The
+    stages are tagged and unioned before one grouped sum, so each task
+    shuffles at most one partial row per (symbol, day), however busy the
+    symbol.
+    """
+    def tagged(df: DataFrame, stamp: str, stage: str) -> DataFrame:
+        return df.select("symbol", utc_date(stamp).alias("date"),
+                         *[F.lit(1 if s == stage else 0).alias(s) for s in COVERAGE_STAGES])
+
+    rows = (tagged(news_items, "fetched_at", "fetched")
+            .unionByName(tagged(news, "fetched_at", "normalised"))
+            .unionByName(tagged(headlines, "scored_at", "scored"))
+            .unionByName(tagged(confirmed, "scored_at", "confirmed")))
+    return rows.groupBy("symbol", "date").agg(
+        *[F.sum(s).cast("bigint").alias(s) for s in COVERAGE_STAGES])
+
+
 def merge_labels(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Upsert: per (date, symbol, headline) the row with the greatest seq wins.
 

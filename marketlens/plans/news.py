@@ -97,6 +97,13 @@ def news_table_rows(spark: SparkSession, root: str) -> DataFrame:
     return news_table_of(table(spark, root, "news_items"))
 
 
+def headline_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol and day: headlines fetched, normalised, scored and confirmed."""
+    heads = _headlines(spark, root)
+    return lb.headline_coverage(table(spark, root, "news_items"), news_table_rows(spark, root),
+                                heads, lb.confirmed_rows(heads, _closes(spark, root)))
+
+
 def news_table(spark: SparkSession, root: str) -> DataFrame:
     """Normalised headlines per fetch, written and read back."""
     return written(news_table_rows(spark, root), output_dir(spark, "news"))

@@ -209,3 +209,21 @@ SELECT date, symbol, headline, sentiment, confidence, price_change, source, seq
   LEFT JOIN moves m ON m.symbol = h.symbol AND m.date = """ + _DATE.replace("ts", "h.ts") + """
   WHERE h.ts IS NOT NULL AND h.ts >= h.scored_at - INTERVAL 7 DAY
 ) WHERE rn = 1"""
+
+# Per symbol and UTC day of the fetch or scoring batch: rows at each stage.
+HEADLINE_COVERAGE_SQL = "WITH " + LABELED_CTE + ", " + NEWS_CTE.strip() + """,
+stages AS (
+  SELECT symbol, CAST(timezone('UTC', fetched_at) AS DATE) AS date,
+         1 AS fetched, 0 AS normalised, 0 AS scored, 0 AS confirmed FROM news_items
+  UNION ALL
+  SELECT symbol, CAST(timezone('UTC', fetched_at) AS DATE), 0, 1, 0, 0 FROM news
+  UNION ALL
+  SELECT symbol, CAST(timezone('UTC', scored_at) AS DATE), 0, 0, 1, 0 FROM scored_headlines
+  UNION ALL
+  SELECT h.symbol, CAST(timezone('UTC', h.scored_at) AS DATE), 0, 0, 0, 1
+  FROM confirmed c JOIN scored_headlines h USING (seq)
+)
+SELECT symbol, date, CAST(sum(fetched) AS BIGINT) AS fetched,
+       CAST(sum(normalised) AS BIGINT) AS normalised, CAST(sum(scored) AS BIGINT) AS scored,
+       CAST(sum(confirmed) AS BIGINT) AS confirmed
+FROM stages GROUP BY symbol, date"""
