@@ -154,18 +154,23 @@ def read_price_files(spark: SparkSession, paths: Sequence[str], prefix: str | No
     return standardize_prices(joined, symbol=from_name)
 
 
+def _symbol_files(spark: SparkSession, folder: str, prefix: str) -> list[tuple[str, str]]:
+    """(path, symbol) of the per-symbol files in ``folder``, from the listing alone."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", f"{prefix}_*.csv")
+             .load(folder).select("path").inputFiles())
+    combined = f"{prefix}_combined.csv"
+    return [(p, posixpath.basename(p)[len(prefix) + 1:-len(".csv")])
+            for p in sorted(files) if posixpath.basename(p) != combined]
+
+
 def price_catalog(spark: SparkSession, folder: str,
                   prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Per-symbol price files of a folder: (file, symbol), the combined file left out.
 
     Only the file listing is used; no file is opened.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"{prefix}_*.csv") \
-        .load(folder).select("path").inputFiles()
-    combined = f"{prefix}_combined.csv"
-    rows = [(p, posixpath.basename(p)[len(prefix) + 1:-len(".csv")])
-            for p in sorted(files) if posixpath.basename(p) != combined]
-    return spark.createDataFrame(rows, "file string, symbol string")
+    return spark.createDataFrame(_symbol_files(spark, folder, prefix),
+                                 "file string, symbol string")
 
 
 def read_price_folder(spark: SparkSession, folder: str, prefix: str = DEFAULT_PREFIX,
@@ -174,7 +179,7 @@ def read_price_folder(spark: SparkSession, folder: str, prefix: str = DEFAULT_PR
 
     The symbol comes from the file's Symbol column, else from its name.
     """
-    files = [r.file for r in price_catalog(spark, folder, prefix).select("file").collect()]
+    files = [path for path, _ in _symbol_files(spark, folder, prefix)]
     if not files:
         return spark.createDataFrame([], _typed_schema())
     return read_price_files(spark, files, prefix, **kwargs)
@@ -184,8 +189,7 @@ def read_prices_for(spark: SparkSession, folder: str, symbols: Sequence[str],
                     prefix: str = DEFAULT_PREFIX, **kwargs) -> DataFrame:
     """The price files of ``symbols``; symbols without a file are skipped."""
     wanted = set(symbols)
-    files = [r.file for r in price_catalog(spark, folder, prefix)
-             .where(F.col("symbol").isin(list(wanted))).select("file").collect()]
+    files = [path for path, sym in _symbol_files(spark, folder, prefix) if sym in wanted]
     if not files:
         return spark.createDataFrame([], _typed_schema())
     return read_price_files(spark, files, prefix, **kwargs)
