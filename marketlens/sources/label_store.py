@@ -42,9 +42,14 @@ def read_label_store(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def write_label_partitions(rows: DataFrame, path: str) -> None:
-    """Replace the month partitions present in ``rows``; leave the others."""
-    (rows.withColumn("month", F.trunc("date", "month")).repartition("month")
-     .sortWithinPartitions("date", "symbol")
+    """Replace the month partitions present in ``rows``; leave the others.
+
+    A month's labels grow with the data, so they are not gathered into one
+    task: the rows keep the spread of the upsert key they were merged on,
+    and each task writes its share of every touched month as one file.
+    """
+    (rows.withColumn("month", F.trunc("date", "month"))
+     .sortWithinPartitions("month", "date", "symbol")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(path))
 
