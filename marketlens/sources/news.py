@@ -82,11 +82,16 @@ def news_table(news_items: DataFrame, lookback_days: int = LOOKBACK_DAYS,
     ``max_per_fetch`` <= 0 means no cap.
     """
     fetch = Window.partitionBy("symbol", "fetched_at")
-    flagged = news_items.withColumn(
-        "fetch_has_api", F.max((F.col("channel") == "api").cast("int")).over(fetch) == 1)
-    chosen = flagged.where((F.col("channel") == "api") | ~F.col("fetch_has_api"))
-    api = parse_api(chosen.where(F.col("channel") == "api"))
-    rss = parse_rss(chosen.where(F.col("channel") == "rss"))
+    # Only RSS items need to know whether their fetch had API items: they
+    # meet the fetch keys of API items (combined map-side, one small row per
+    # fetch) in an anti-join, so API bodies are parsed where they are read
+    # and never shuffled.
+    is_api = F.col("channel") == "api"
+    api_fetches = news_items.where(is_api).select("symbol", "fetched_at").distinct()
+    rss_only = news_items.where(F.col("channel") == "rss").join(
+        api_fetches, ["symbol", "fetched_at"], "left_anti")
+    api = parse_api(news_items.where(is_api))
+    rss = parse_rss(rss_only)
     rows = api.unionByName(rss).where(
         (F.col("ts") >= F.col("fetched_at") - F.make_dt_interval(F.lit(lookback_days)))
         & F.col("headline").rlike(r"\S")
