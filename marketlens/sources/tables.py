@@ -7,7 +7,9 @@ reach the scan, and floating NaN is read as NULL.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.functions.columns import nan_to_null
@@ -66,21 +68,48 @@ def schema_of(name: str) -> T.StructType:
     )
 
 
+def _cast(x, t: str):
+    x = x.cast(t)
+    return nan_to_null(x) if t == "double" else x
+
+
 def typed(df: DataFrame, name: str) -> DataFrame:
     """Cast a landed frame to its declared schema, NaN read as NULL."""
-    cols = []
-    for c, t in SCHEMAS[name]:
-        x = df[c].cast(t)
-        if t == "double":
-            x = nan_to_null(x)
-        cols.append(x.alias(c))
-    return df.select(*cols)
+    return df.select(*[_cast(df[c], t).alias(c) for c, t in SCHEMAS[name]])
 
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read landed table ``name`` under ``root`` with its declared schema."""
-    return typed(spark.read.parquet(table_path(root, name)), name)
+def read_table(spark: SparkSession, root: str, name: str, required: bool = True) -> DataFrame:
+    """Read landed table ``name`` under ``root`` with its declared schema.
+
+    A missing table is an error, unless ``required`` is False: then it reads
+    as an empty table of the declared schema (for optional inputs such as
+    sentiment, whose absence leaves the features at their defaults).
+    """
+    try:
+        return typed(spark.read.parquet(table_path(root, name)), name)
+    except AnalysisException:
+        if required:
+            raise
+        return spark.createDataFrame([], schema_of(name))
+
+
+FORECAST_COLUMNS = ["symbol", "date", "predicted_price", "current_price"]
+
+
+def read_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Stored forecasts with ``price_direction`` = predicted - current price.
+
+    The four columns a signal needs must be present; a table lacking one is
+    rejected before any job runs.
+    """
+    raw = spark.read.parquet(table_path(root, "forecasts"))
+    missing = [c for c in FORECAST_COLUMNS if c not in raw.columns]
+    if missing:
+        raise ValueError(f"forecasts lack columns {missing}")
+    df = raw.select(*[_cast(raw[c], t).alias(c) for c, t in SCHEMAS["forecasts"]
+                      if c in raw.columns])
+    return df.withColumn("price_direction", F.col("predicted_price") - F.col("current_price"))
