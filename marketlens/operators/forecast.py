@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.signals import latest_forecasts
 
 
-def next_bar_close(forecasts: DataFrame, clean_bars: DataFrame) -> DataFrame:
+def next_bar_close(forecasts: DataFrame, clean_bars: DataFrame,
+                   carry: Sequence[str] = ()) -> DataFrame:
     """Close of the first clean bar dated after each forecast's date.
 
     An as-of lookup written as one ordered pass per symbol: forecasts and
@@ -16,18 +19,21 @@ def next_bar_close(forecasts: DataFrame, clean_bars: DataFrame) -> DataFrame:
     of the same date), so the nearest later bar is the last bar among the
     preceding rows; that running frame is evaluated incrementally.
     """
-    f = forecasts.select("symbol", "date", "predicted_price",
+    carry = list(carry)
+    f = forecasts.select("symbol", "date", "predicted_price", *carry,
                          F.lit(0).alias("is_bar"), F.lit(None).cast("struct<close:double>")
                          .alias("bar"))
     b = clean_bars.select("symbol", "date", F.lit(None).cast("double").alias("predicted_price"),
+                          *[F.lit(None).cast(forecasts.schema[c].dataType).alias(c)
+                            for c in carry],
                           F.lit(1).alias("is_bar"), F.struct("close").alias("bar"))
     w = (Window.partitionBy("symbol").orderBy(F.col("date").desc(), F.col("is_bar").asc())
          .rowsBetween(Window.unboundedPreceding, -1))
     nxt = F.last("bar", ignorenulls=True).over(w)
-    return (f.unionByName(b).select("symbol", "date", "predicted_price", "is_bar",
+    return (f.unionByName(b).select("symbol", "date", "predicted_price", *carry, "is_bar",
                                     nxt.alias("next_bar"))
             .where(F.col("is_bar") == 0)
-            .select("symbol", "date", "predicted_price",
+            .select("symbol", "date", "predicted_price", *carry,
                     F.col("next_bar.close").alias("actual")))
 
 
@@ -55,6 +61,35 @@ def forecast_accuracy(forecasts: DataFrame, clean_bars: DataFrame) -> DataFrame:
     return error_metrics(scored.withColumnRenamed("predicted_price", "predicted"))
 
 
+def forecast_skill(forecasts: DataFrame, clean_bars: DataFrame) -> DataFrame:
+    """Per symbol: error of the stored forecasts beside predicting no change.
+
+    Both are scored on the same rows - the latest forecast per (symbol,
+    date) with a prediction and a realised next close - and the no-change
+    forecast is the close the model saw (``current_price``).  ``skill`` is
+    1 - rmse / naive_rmse (NULL when the naive error is 0), so a model that
+    adds nothing over the last close scores 0 or below.
+    """
+    latest = latest_forecasts(forecasts).where(F.col("predicted_price").isNotNull())
+    scored = next_bar_close(latest, clean_bars, ["current_price"]).where(
+        F.col("actual").isNotNull())
+    a = F.col("actual")
+    err, naive = a - F.col("predicted_price"), a - F.col("current_price")
+    per = scored.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("samples"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.sqrt(F.avg(naive * naive)).alias("naive_rmse"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.avg(F.abs(naive)).alias("naive_mae"),
+    )
+    rmse, base = F.col("rmse"), F.col("naive_rmse")
+    return per.select(
+        "symbol", "samples", "rmse", "naive_rmse", "mae", "naive_mae",
+        F.when(base != 0, F.lit(1.0) - rmse / base).alias("skill"),
+        (rmse < base).alias("beats_naive"),
+    )
+
+
 def _alphabetical_extreme(value: Column, sign: float) -> Column:
     return F.min_by("symbol", F.struct((F.lit(sign) * value).alias("k"), F.col("symbol")))
 

@@ -88,6 +88,11 @@ def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return written(forecast_accuracy_rows(spark, root), output_dir(spark, "forecast_metrics"))
 
 
+def forecast_skill(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol: stored-forecast error beside the no-change forecast's error."""
+    return fc.forecast_skill(table(spark, root, "forecasts"), _closes(spark, root))
+
+
 def metrics_summary(spark: SparkSession, root: str) -> DataFrame:
     """One-row summary of forecast errors across symbols."""
     return fc.metrics_summary(forecast_accuracy_rows(spark, root), table(spark, root, "forecasts"))

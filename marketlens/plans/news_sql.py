@@ -227,3 +227,26 @@ SELECT symbol, date, CAST(sum(fetched) AS BIGINT) AS fetched,
        CAST(sum(normalised) AS BIGINT) AS normalised, CAST(sum(scored) AS BIGINT) AS scored,
        CAST(sum(confirmed) AS BIGINT) AS confirmed
 FROM stages GROUP BY symbol, date"""
+
+# Stored forecasts against the no-change forecast (the close the model saw),
+# on the same rows: the latest forecast per (symbol, date) with a next close.
+FORECAST_SKILL_SQL = "WITH " + CLEAN_BARS_CTE + """,
+f AS (
+  SELECT symbol, date, predicted_price, current_price FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY made_at DESC) AS rn
+    FROM forecasts) WHERE rn = 1 AND predicted_price IS NOT NULL
+), scored AS (
+  SELECT f.symbol, f.predicted_price AS p, f.current_price AS c,
+    (SELECT b.close FROM clean b WHERE b.symbol = f.symbol AND b.date > f.date
+     ORDER BY b.date, b.ts LIMIT 1) AS a
+  FROM f
+), m AS (
+  SELECT symbol, count(*) AS samples, sqrt(avg((a - p) * (a - p))) AS rmse,
+    sqrt(avg((a - c) * (a - c))) AS naive_rmse, avg(abs(a - p)) AS mae,
+    avg(abs(a - c)) AS naive_mae
+  FROM scored WHERE a IS NOT NULL GROUP BY symbol
+)
+SELECT symbol, samples, rmse, naive_rmse, mae, naive_mae,
+  CASE WHEN naive_rmse <> 0 THEN 1 - rmse / naive_rmse END AS skill,
+  rmse < naive_rmse AS beats_naive
+FROM m"""

@@ -21,6 +21,7 @@ CASES = [
     ("signal_counts", m.signal_counts, q.SIGNAL_COUNTS_SQL, ["date", "combined_signal"]),
     ("forecast_accuracy", m.forecast_accuracy, q.FORECAST_ACCURACY_SQL, ["symbol"]),
     ("metrics_summary", m.metrics_summary, q.METRICS_SUMMARY_SQL, None),
+    ("forecast_skill", m.forecast_skill, q.FORECAST_SKILL_SQL, ["symbol"]),
     ("headline_coverage", m.headline_coverage, q.HEADLINE_COVERAGE_SQL, ["symbol", "date"]),
 ]
 
