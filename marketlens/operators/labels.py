@@ -99,6 +99,34 @@ def labeled_news(headlines: DataFrame, clean_bars: DataFrame,
         *LABELED_COLUMNS)
 
 
+def label_agreement(headlines: DataFrame, clean_bars: DataFrame,
+                    min_confidence: float = LABEL_CONFIDENCE) -> DataFrame:
+    """Per label: how often the realised price move confirms the classifier.
+
+    Over dated, labelled headlines with a realised move: ``rows`` and
+    ``confirmed`` for every confidence, and the same for labels at or above
+    ``min_confidence``, each with its agreement share.  A grouped aggregate
+    over the handful of labels, combined map-side.
+    """
+    rows = dated(headlines).where(F.col("sentiment").isNotNull())
+    moved = with_price_change(rows, clean_bars).where(F.col("pct_change").isNotNull())
+    ok = price_confirms(F.col("sentiment"), F.col("pct_change")).cast("int")
+    sure = F.coalesce(F.col("confidence") >= min_confidence, F.lit(False))
+    per = moved.groupBy("sentiment").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(ok).cast("bigint").alias("confirmed"),
+        F.sum(sure.cast("int")).cast("bigint").alias("confident_rows"),
+        F.sum(F.when(sure, ok).otherwise(0)).cast("bigint").alias("confident_confirmed"),
+    )
+    return per.select(
+        "sentiment", "rows", "confirmed",
+        (F.col("confirmed") / F.col("rows")).alias("agreement"),
+        "confident_rows", "confident_confirmed",
+        F.try_divide(F.col("confident_confirmed"), F.col("confident_rows"))
+        .alias("confident_agreement"),
+    )
+
+
 COVERAGE_STAGES = ["fetched", "normalised", "scored", "confirmed"]
 
 

@@ -102,6 +102,11 @@ def news_table_rows(spark: SparkSession, root: str) -> DataFrame:
     return news_table_of(table(spark, root, "news_items"))
 
 
+def label_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Per label: share of headlines whose realised move confirms the label."""
+    return lb.label_agreement(_headlines(spark, root), _closes(spark, root))
+
+
 def headline_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per symbol and day: headlines fetched, normalised, scored and confirmed."""
     heads = _headlines(spark, root)

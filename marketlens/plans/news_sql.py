@@ -250,3 +250,30 @@ SELECT symbol, samples, rmse, naive_rmse, mae, naive_mae,
   CASE WHEN naive_rmse <> 0 THEN 1 - rmse / naive_rmse END AS skill,
   rmse < naive_rmse AS beats_naive
 FROM m"""
+
+# Per label, over dated labelled headlines with a realised move: how many the
+# move confirms, for all confidences and for confidences of at least 0.75.
+LABEL_AGREEMENT_SQL = "WITH " + MOVES_CTE + """,
+l AS (
+  SELECT """ + _LABEL.replace("sentiment", "h.sentiment") + """ AS sentiment,
+         h.confidence, m.pct_change
+  FROM scored_headlines h
+  JOIN moves m ON m.symbol = h.symbol AND m.date = """ + _DATE.replace("ts", "h.ts") + """
+  WHERE h.ts IS NOT NULL AND h.sentiment IS NOT NULL AND m.pct_change IS NOT NULL
+), c AS (
+  SELECT sentiment, coalesce(confidence >= 0.75, false) AS sure,
+    CASE WHEN sentiment = 'positive' THEN pct_change >= 0.02
+         WHEN sentiment = 'negative' THEN pct_change <= -0.02
+         ELSE abs(pct_change) < 0.02 END AS ok
+  FROM l
+), g AS (
+  SELECT sentiment, count(*) AS rows, CAST(sum(ok::INT) AS BIGINT) AS confirmed,
+    CAST(sum(sure::INT) AS BIGINT) AS confident_rows,
+    CAST(sum(CASE WHEN sure THEN ok::INT ELSE 0 END) AS BIGINT) AS confident_confirmed
+  FROM c GROUP BY sentiment
+)
+SELECT sentiment, rows, confirmed, confirmed / rows AS agreement, confident_rows,
+  confident_confirmed,
+  CASE WHEN confident_rows > 0 THEN confident_confirmed / confident_rows END
+    AS confident_agreement
+FROM g"""

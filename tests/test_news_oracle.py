@@ -17,6 +17,7 @@ CASES = [
     ("label_upsert", m.label_upsert, q.LABEL_UPSERT_SQL, ["date", "symbol", "headline"]),
     ("latest_sentiment", m.latest_sentiment, q.LATEST_SENTIMENT_SQL, ["symbol", "date"]),
     ("label_distribution", m.label_distribution, q.LABEL_DISTRIBUTION_SQL, ["sentiment"]),
+    ("label_agreement", m.label_agreement, q.LABEL_AGREEMENT_SQL, ["sentiment"]),
     ("trading_signals", m.trading_signals, q.TRADING_SIGNALS_SQL, ["symbol", "date"]),
     ("signal_counts", m.signal_counts, q.SIGNAL_COUNTS_SQL, ["date", "combined_signal"]),
     ("forecast_accuracy", m.forecast_accuracy, q.FORECAST_ACCURACY_SQL, ["symbol"]),
