@@ -31,3 +31,12 @@ def test_exposure_by_tier_equals_grouped_recommendations(spark, odd):
 def test_exposure_by_tier_declines_past_the_row_bound(spark, odd):
     investors, screen, features = _inputs(spark, odd)
     assert r.sector_exposure_by_tier(investors, screen, features, broadcast_rows=0) is None
+
+
+def test_salted_match_equals_the_broadcast_match(spark, odd):
+    investors, screen, features = _inputs(spark, odd)
+    broadcast = r.match_users(investors, screen, features).toPandas()
+    salted = r.match_users(investors, screen, features, broadcast_rows=0,
+                           salt_buckets=5).toPandas()
+    assert len(broadcast) > 0
+    frames_equal(salted, broadcast, ["user_id", "symbol"])
