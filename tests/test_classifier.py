@@ -23,6 +23,11 @@ def test_training_and_classification_laws(spark, sf01):
     assert 0 <= acc["train"].accuracy <= 1
     assert acc["train"].accuracy >= majority - 0.05
     assert acc["train"].rows == sum(counts.values())
+    held_out = parts.where("split = 'validation'")
+    val_counts = [r["count"] for r in held_out.groupBy("label").count().collect()]
+    # Held-out accuracy must not fall below always answering the commonest label.
+    assert acc["validation"].rows == sum(val_counts) > 0
+    assert acc["validation"].accuracy >= max(val_counts) / sum(val_counts) - 0.05
     out = m.classify_headlines(spark, sf01)
     rows = out.collect()
     assert len(rows) == m.news_table_rows(spark, sf01).count()
