@@ -3,16 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from marketlens.operators import indicators as ind
 from marketlens.operators import sentiment as s
-from marketlens.operators.series import OHLCV, whole
+from marketlens.operators.features import market_features as market_features_of
 from marketlens.plans.loaders import clean_bar_table, filled_bar_table, table, written
 from marketlens.session import output_dir
 
-MARKET_FEATURE_COLUMNS = ["symbol", "ts", "date", *OHLCV, *ind.INDICATORS, *s.DAILY_COLUMNS]
-
 
 def ingest_posts(spark: SparkSession, root: str) -> DataFrame:
     """Forum downloads flattened to one row per post at its latest download."""
@@ -53,16 +49,8 @@ def market_feature_rows(spark: SparkSession, root: str, min_bars: int = 20) -> D
     Fill, sentiment carry and indicators share one partitioning by symbol:
     the daily table is broadcast, so the plan has a single exchange of bars.
     """
-    filled = filled_bar_table(spark, root)
-    daily = s.daily_sentiment(scored_post_rows(spark, root))
-    with_sent = s.with_daily_sentiment(filled, daily)
-    enough = with_sent.withColumn("_n", F.count(F.lit(1)).over(whole())).where(
-        F.col("_n") >= min_bars).drop("_n")
-    feats = ind.with_indicators(enough)
-    complete = F.lit(True)
-    for c in [*OHLCV, *ind.INDICATORS]:
-        complete = complete & F.col(c).isNotNull()
-    return feats.where(complete).select(*MARKET_FEATURE_COLUMNS)
+    return market_features_of(filled_bar_table(spark, root), scored_post_rows(spark, root),
+                              min_bars)
 
 
 def market_features(spark: SparkSession, root: str) -> DataFrame:
