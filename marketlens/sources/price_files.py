@@ -53,7 +53,7 @@ FILE_HEADERS = {
     "volume": "Volume", "dividends": "Dividends", "stock_splits": "Stock_Splits",
     "capital_gains": "Capital_Gains", "symbol": "Symbol",
 }
-FILE_DATE_FORMAT = "yyyy-MM-dd HH:mm:ssxxx"
+FILE_DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def _normalised(name: Column) -> Column:
@@ -219,7 +219,10 @@ def write_price_files(bars: DataFrame, folder: str) -> None:
         Window.partitionBy("symbol"))
     marked = (bars.repartition("symbol").withColumn("_gains", has_gains)
               .sortWithinPartitions("symbol", "ts"))
-    base = [F.date_format("ts", FILE_DATE_FORMAT).alias(FILE_HEADERS["ts"])]
+    # The UTC wall time with its offset, whatever the session time zone.
+    utc_wall = F.to_utc_timestamp("ts", F.current_timezone())
+    base = [F.concat(F.date_format(utc_wall, FILE_DATE_FORMAT), F.lit("+00:00"))
+            .alias(FILE_HEADERS["ts"])]
     values = [F.col(n).alias(FILE_HEADERS[n]) for n, _ in PRICE_FIELDS if n != "capital_gains"]
     tail = [F.col("symbol").alias(FILE_HEADERS["symbol"]), F.col("symbol").alias("ticker")]
     groups = [
