@@ -26,3 +26,13 @@ def test_market_features_shuffle_bars_once_and_stay_in_the_jvm(spark, sf001):
                  if "FileScan parquet" in line and "bars.parquet" in line]
     assert bar_scans and all("dividends" not in s and "capital_gains" not in s
                              for s in bar_scans)
+
+
+def test_allocation_totals_broadcast_tier_rows_to_investors(spark, sf001):
+    from marketlens.plans import market
+
+    plan = _plan(market.user_allocation_totals_query(spark, sf001))
+    # Investors meet the per-tier table in a broadcast join on (screen, sizing);
+    # only per-symbol tables (screen and snapshot) may be joined by shuffle.
+    assert re.search(r"BroadcastHashJoin \[screen#\d+, sizing#\d+\]", plan)
+    assert not re.search(r"(SortMergeJoin|ShuffledHashJoin) \[screen", plan)
