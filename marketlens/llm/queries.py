@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.llm.common import read_landed
+from marketlens.llm.conversations import format_conversations
+from marketlens.llm.decontamination import find_benchmark_items
 from marketlens.llm.line_dedup import remove_repeated_lines
+from marketlens.llm.packing import pack_documents
+from marketlens.llm.quality_classifier import fit_quality, score_quality
 from marketlens.llm.quality_rules import passes, rule_ledger
+from marketlens.llm.toxicity import fit_toxicity, score_toxicity
 from marketlens.llm.url_filter import judge_urls
 
 # Hosts and paths whose standing is known.
@@ -34,3 +42,42 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
     """Documents after removal of line passages that an earlier one holds."""
     docs = read_landed(spark, root, "documents").select("doc_id", "text")
     return remove_repeated_lines(docs).select("doc_id", "lines_removed", "text")
+
+
+def _held_out(doc_id: str = "doc_id"):
+    """True for the fifth of the ids that no toxicity label is learnt from."""
+    return F.pmod(F.crc32(F.col(doc_id).cast("string")), F.lit(5)) == 0
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document, with the sentences to blame."""
+    docs, labels = read_landed(spark, root, "documents"), read_landed(spark, root, "labels")
+    scored = score_toxicity(docs, fit_toxicity(docs, labels.filter(~_held_out())))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"), "offending")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document from its text and its metadata."""
+    docs, labels = read_landed(spark, root, "documents"), read_landed(spark, root, "labels")
+    return score_quality(docs, fit_quality(docs, labels)).withColumn("kept", F.col("score") >= 0.5)
+
+
+def packed_documents(spark: SparkSession, root: str, ranks_file: str | None = None) -> DataFrame:
+    """Where each document's tokens lie in sequences of 1,024 tokens."""
+    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    pieces = pack_documents(read_landed(spark, root, "documents"), ranks_file)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark items that each document holds."""
+    found = find_benchmark_items(read_landed(spark, root, "documents"),
+                                 read_landed(spark, root, "benchmark"))
+    return found.withColumn("contaminated", F.size("items") > 0)
+
+
+def conversation_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Training texts of the conversations that begin no longer one."""
+    return format_conversations(read_landed(spark, root, "conversations"))
