@@ -11,6 +11,7 @@ from marketlens.llm.common import read_landed
 from marketlens.llm.conversations import format_conversations
 from marketlens.llm.decontamination import find_benchmark_items
 from marketlens.llm.line_dedup import remove_repeated_lines
+from marketlens.llm.near_dedup import near_duplicates
 from marketlens.llm.packing import pack_documents
 from marketlens.llm.quality_classifier import fit_quality, score_quality
 from marketlens.llm.quality_rules import passes, rule_ledger
@@ -81,3 +82,8 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def conversation_texts(spark: SparkSession, root: str) -> DataFrame:
     """Training texts of the conversations that begin no longer one."""
     return format_conversations(read_landed(spark, root, "conversations"))
+
+
+def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of nearly equal documents, by shingles of three words."""
+    return near_duplicates(read_landed(spark, root, "documents"), width=3, percent=85)

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.words import LOWER, byte_set, mix, split_words, text_slices
 
-BITS = 18
-PREFIXES = (4, 5, 6)
+BITS = 20
+PREFIXES = (3, 4, 5)
 _SEPARATORS = byte_set(bytes(b for b in range(128) if not chr(b).isalnum()))
 _SENTENCE_END = byte_set(b".!?\n")
 _SPANS = "array<struct<start:int,end:int,score:double>>"
@@ -66,8 +66,8 @@ def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
              pa.array([r[1] for r in rows], pa.binary())], ["label", "features", "sizes"])
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 8000, epochs: int = 12,
-                 rate: float = 0.3, penalty: float = 1e-4, seed: int = 7) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 12_000, epochs: int = 10,
+                 rate: float = 0.25, penalty: float = 1e-4, seed: int = 7) -> ToxicityModel:
     """Fit the sentence model to ``labels`` (doc_id, toxic 0/1).
 
     At most ``max_labels`` labelled documents, picked by the hash of their id,
