@@ -13,6 +13,7 @@ from marketlens.llm.decontamination import find_benchmark_items
 from marketlens.llm.line_dedup import remove_repeated_lines
 from marketlens.llm.near_dedup import near_duplicates
 from marketlens.llm.packing import pack_documents
+from marketlens.llm.passage_dedup import remove_repeated_passages
 from marketlens.llm.quality_classifier import fit_quality, score_quality
 from marketlens.llm.quality_rules import passes, rule_ledger
 from marketlens.llm.toxicity import fit_toxicity, score_toxicity
@@ -87,3 +88,9 @@ def conversation_texts(spark: SparkSession, root: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of nearly equal documents, by shingles of three words."""
     return near_duplicates(read_landed(spark, root, "documents"), width=3, percent=85)
+
+
+def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words left in each document after removal of passages of 50 words or more."""
+    cut = remove_repeated_passages(read_landed(spark, root, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
