@@ -142,17 +142,19 @@ def _link_small(percent: int):
 def _split_large(groups: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Links of large groups (g, id, n, s), and smaller groups for what they miss.
 
-    Every set is replaced by its difference from the group's majority set,
-    which leaves the differences between sets unchanged.  Two linked sets
+    Every set is replaced by its difference from a centre, the shingles that
+    most of about 64 members have, which leaves the differences between sets
+    unchanged, whatever the centre is.  Two linked sets
     whose own differences have nothing in common are both linked to the set
-    nearest to the majority, so one comparison per document finds those.  Any
+    nearest to the centre, so one comparison per document finds those.  Any
     other linked pair shares a difference, among its rarest few; documents
-    meet there again, in groups of at most half the size.
+    meet there again, in groups of about half the size or less.
     """
     size = groups.groupBy("g").agg(F.count("*").alias("m"))
-    common = (groups.select("g", F.explode("s").alias("x")).groupBy("g", "x")
-              .agg(F.count("*").alias("c")).join(size, "g").filter("2 * c > m")
-              .groupBy("g").agg(F.collect_list("x").alias("common")))
+    some = groups.join(size, "g").filter("pmod(xxhash64(id), m) < 64").select("g", "s")
+    common = (some.select("g", F.explode("s").alias("x")).groupBy("g", "x")
+              .agg(F.count("*").alias("c")).join(some.groupBy("g").agg(F.count("*").alias("m")), "g")
+              .filter("2 * c > m").groupBy("g").agg(F.collect_list("x").alias("common")))
     own = F.array_except("s", "common")
     missing = F.array_except("common", "s")
     parts = checkpointed(groups.join(common, "g", "left").withColumn(
@@ -165,7 +167,8 @@ def _split_large(groups: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]
     links = parts.join(nearest, "g").filter(
         _linked(F.col("n"), F.col("hub.n"), apart, percent)).select(
         F.col("id").alias("a"), F.col("hub.id").alias("b")).filter("a <> b")
-    each = parts.select("g", "id", "n", F.size("s").alias("d"), F.explode("s").alias("x"))
+    each = checkpointed(parts.select("g", "id", "n", F.size("s").alias("d"),
+                                     F.explode("s").alias("x")))
     rare = each.groupBy("g", "x").agg(F.count("*").alias("c")).filter("c > 1")
     most = F.floor(reach * F.col("n") * (1 + 100 / percent)) + 1
     places = F.sort_array(F.collect_list(F.struct("c", "x")))
