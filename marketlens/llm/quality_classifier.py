@@ -122,13 +122,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_labels: int = 8000, max_
     rows = _views(docs).join(F.broadcast(sample), "doc_id")
     table = rows.mapInArrow(_feature_rows, "label int, fold long, x binary").toArrow()
     y, fold = table["label"].to_numpy(), table["fold"].to_numpy()
-    x = np.array([np.frombuffer(r) for r in table["x"].to_pylist()]).reshape(len(y), -1)
-    views = [x[:, :-META_BUCKETS - 1], x[:, -META_BUCKETS - 1:]] if len(y) else [x, x]
+    width = text_features(pa.array([""])).shape[1]
+    x = np.frombuffer(b"".join(table["x"].to_pylist())).reshape(-1, width + META_BUCKETS + 1)
+    views = [x[:, :width], x[:, width:]]
     known, held = (y >= 0) & (fold > 0), (y >= 0) & (fold == 0)
     if len(set(y[known])) < 2 or len(set(y[held])) < 2:
         held = known = y >= 0
     if len(set(y[known])) < 2:
-        width = text_features(pa.array([""])).shape[1]
         return QualityModel(np.zeros(width + 1), np.zeros(META_BUCKETS + 2), np.array([0., 0., 5.]))
     taught = [np.where(known, y, -1) for _ in views]
     for left in range(rounds, -1, -1):
