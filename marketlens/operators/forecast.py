@@ -197,10 +197,13 @@ def model_coefficients(models: DataFrame) -> DataFrame:
                          .getField("coef").alias("coef"))
 
 
-def predict_scaled(windows: DataFrame, models: DataFrame) -> DataFrame:
-    """Add ``prediction`` (scaled) to windows of symbols that have a model."""
+def predict_scaled(windows: DataFrame, models: DataFrame, how: str = "inner") -> DataFrame:
+    """Add ``prediction`` (scaled) to windows of symbols that have a model.
+
+    With ``how="left"`` the windows of other symbols stay, without prediction.
+    """
     coef = model_coefficients(models)
-    joined = windows.join(coef, "symbol")
+    joined = windows.join(coef, "symbol", how)
     dot = F.aggregate(F.zip_with(window_features(F.col("x")), F.col("coef"),
                                  lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
     return joined.withColumn("prediction", dot).drop("coef")

@@ -197,11 +197,12 @@ def validation_quotas(labeled: DataFrame, share: float = VALIDATION_SHARE) -> Da
     everything = Window.partitionBy()
     n = F.sum("c").over(everything)
     total = F.ceil(F.lit(share) * n)
-    exact = total * F.col("c") / n
-    with_floor = counts.select("sentiment", "c", total.alias("total"),
-                               F.floor(exact).alias("base"),
-                               (exact - F.floor(exact)).alias("frac"))
-    order = Window.orderBy(F.col("frac").desc(), F.col("sentiment").asc())
+    # Whole-number division: remainders that are equal compare as equal.
+    shares = counts.select("sentiment", (total * F.col("c")).alias("share"), n.alias("n"),
+                           total.alias("total"))
+    with_floor = shares.select("sentiment", "total", F.expr("share div n").alias("base"),
+                               (F.col("share") % F.col("n")).alias("rest"))
+    order = Window.orderBy(F.col("rest").desc(), F.col("sentiment").asc())
     left = F.col("total") - F.sum("base").over(everything)
     return with_floor.select(
         "sentiment",
@@ -228,7 +229,7 @@ def training_set(labeled: DataFrame, min_confidence: float = TRAINING_CONFIDENCE
         .alias("offset"))
     quotas = validation_quotas(rows, share)
     ranked = rows.withColumn(
-        "r", F.row_number().over(Window.partitionBy("sentiment", "bucket").orderBy("h", "seq")))
+        "r", F.row_number().over(Window.partitionBy("sentiment", "bucket").orderBy("h", "seq", "headline")))
     placed = (ranked.join(F.broadcast(offsets), ["sentiment", "bucket"])
               .join(F.broadcast(quotas), "sentiment"))
     split = F.when(F.col("offset") + F.col("r") <= F.col("quota"), "validation").otherwise("train")

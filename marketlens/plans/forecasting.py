@@ -60,16 +60,15 @@ def predict_prices(spark: SparkSession, root: str) -> DataFrame:
 def forecast_evaluation(spark: SparkSession, root: str) -> DataFrame:
     """Validation error of per-symbol models trained on the first 80% of windows.
 
-    Scaling bounds come from the bars of training windows only.
+    Scaling bounds come from the bars of training windows only.  A symbol too
+    short for a training window is judged by its last known close.
     """
     seqs = checkpointed(sq.close_sequences_fit_on_train(filled_bar_table(spark, root)))
     models = _models(spark, seqs)
-    scored = fc.predict_scaled(seqs.where(F.col("split") == "validation"), models)
-    lo, hi = F.col("_close_min"), F.col("_close_max")
-    prices = scored.select(
-        "symbol",
-        sq.unscaled(F.col("y_scaled"), lo, hi).alias("actual"),
-        sq.unscaled(F.col("prediction"), lo, hi).alias("predicted"))
+    scored = fc.predict_scaled(seqs.where(F.col("split") == "validation"), models, "left")
+    predicted = sq.unscaled(F.col("prediction"), F.col("_close_min"), F.col("_close_max"))
+    prices = scored.select("symbol", F.col("y_raw").alias("actual"),
+                           F.coalesce(predicted, "input_close").alias("predicted"))
     metrics = fc.error_metrics(prices.where(F.col("actual").isNotNull()))
     path = output_dir(spark, "forecast_evaluation")
     metrics.orderBy("rmse", "symbol").coalesce(1).write.mode("overwrite").parquet(path)

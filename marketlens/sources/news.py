@@ -18,13 +18,6 @@ DEFAULT_SOURCE = "Yahoo Finance"
 LOOKBACK_DAYS = 90
 MAX_PER_FETCH = 500
 
-API_SCHEMA = (
-    "struct<title:string,publisher:string,link:string,providerPublishTime:bigint,"
-    "provider:struct<displayName:string>,"
-    "content:struct<title:string,pubDate:string,provider:struct<displayName:string>,"
-    "canonicalUrl:struct<url:string>,clickThroughUrl:struct<url:string>>,"
-    "_corrupt:string>"
-)
 RSS_SCHEMA = ("struct<title:string,link:string,pubDate:string,"
               "source:struct<_VALUE:string,_url:string>,_corrupt:string>")
 CORRUPT = {"columnNameOfCorruptRecord": "_corrupt"}
@@ -43,18 +36,24 @@ def rfc822_timestamp(text: Column) -> Column:
 
 
 def parse_api(rows: DataFrame) -> DataFrame:
-    """API payloads (flat or nested) to headline rows; unparseable bodies drop."""
-    j = F.from_json("body", API_SCHEMA, CORRUPT)
-    parsed = rows.select("symbol", "fetched_at", "feed_pos", j.alias("j")).where(
-        F.col("j").isNotNull() & F.col("j._corrupt").isNull())
-    headline = first_nonempty(F.col("j.title"), F.col("j.content.title"))
-    pub = F.nullif(F.col("j.content.pubDate"), F.lit(""))
-    ts = F.coalesce(F.try_to_timestamp(pub), F.timestamp_seconds(F.col("j.providerPublishTime")),
+    """API payloads (flat or nested) to headline rows; unparseable bodies drop.
+
+    Fields are read one by one, so a field of an unexpected type is missing or
+    converted and does not cost the row.
+    """
+    parsed = rows.select("symbol", "fetched_at", "feed_pos",
+                         F.try_parse_json("body").alias("j")).where(
+        F.try_variant_get("j", "$", "map<string,variant>").isNotNull())
+    field = lambda path: F.try_variant_get("j", f"$.{path}", "string")
+    headline = first_nonempty(field("title"), field("content.title"))
+    pub = F.nullif(field("content.pubDate"), F.lit(""))
+    seconds = field("providerPublishTime").try_cast("double").try_cast("bigint")
+    ts = F.coalesce(F.try_to_timestamp(pub), F.timestamp_seconds(seconds),
                     F.timestamp_seconds(F.lit(0)))
-    source = first_nonempty(F.col("j.publisher"), F.col("j.provider.displayName"),
-                            F.col("j.content.provider.displayName"), default=DEFAULT_SOURCE)
-    url = first_nonempty(F.col("j.link"), F.col("j.content.canonicalUrl.url"),
-                         F.col("j.content.clickThroughUrl.url"), default="")
+    source = first_nonempty(field("publisher"), field("provider.displayName"),
+                            field("content.provider.displayName"), default=DEFAULT_SOURCE)
+    url = first_nonempty(field("link"), field("content.canonicalUrl.url"),
+                         field("content.clickThroughUrl.url"), default="")
     return parsed.select("symbol", "fetched_at", "feed_pos", ts.alias("ts"),
                          squash_spaces(headline).alias("headline"),
                          source.alias("source"), url.alias("url"))

@@ -34,8 +34,6 @@ from pyspark.sql import types as T
 from marketlens.functions.columns import nan_to_null, utc_date
 
 DEFAULT_PREFIX = "historical_prices"
-# Widest header the readers accept; cells beyond it are ignored.
-MAX_COLUMNS = 32
 # Files up to this count have their headers broadcast to every task.
 BROADCAST_FILES = 50_000
 
@@ -117,14 +115,20 @@ def _cells_schema(width: int) -> T.StructType:
 
 
 def read_price_files(spark: SparkSession, paths: Sequence[str], prefix: str | None = None,
-                     max_columns: int = MAX_COLUMNS,
+                     max_columns: int | None = None,
                      broadcast_files: int = BROADCAST_FILES) -> DataFrame:
     """Read CSV price files, each bound through its own header.
 
     ``paths`` are files or folders (searched recursively).  Without a Symbol
     column, the symbol comes from a file name ``{prefix}_{SYMBOL}.csv``.
+    ``max_columns`` is the number of cells in the widest line; when it is not
+    given, the files are scanned for it first.
     """
     paths = list(paths)
+    if max_columns is None:
+        lines = spark.read.option("recursiveFileLookup", True).text(paths)
+        commas = F.length("value") - F.length(F.replace("value", F.lit(","), F.lit("")))
+        max_columns = (lines.agg(F.max(commas)).first()[0] or 0) + 1
     reader = (spark.read.schema(_cells_schema(max_columns))
               .option("header", False).option("mode", "PERMISSIVE")
               .option("recursiveFileLookup", True))
