@@ -2,7 +2,8 @@
 
 A window is a run of consecutive words.  Windows are looked up in two steps, so
 that few of them are ever shuffled: first one anchor phrase for each stretch of
-windows, then the windows around anchors that several documents share.
+windows, then the windows around anchors that several documents share.  Of
+equal texts only the first takes part, as its copies lose all their windows.
 """
 
 from __future__ import annotations
@@ -73,6 +74,8 @@ def _shared_windows(width: int):
             keep = np.zeros(len(row), bool)
             for r, shared in enumerate(batch.column("shared")):
                 a, b = edges[r], edges[r + 1]
+                if a == b:
+                    continue
                 keep[a:b] = np.isin(anchor[a:b].view(np.int64), shared.values.to_numpy())
             places = pa.StructArray.from_arrays(
                 [pa.array(at[keep], pa.int32()), pa.array(h[keep].view(np.int64))], ["at", "h"])
@@ -88,12 +91,14 @@ def _cut(width: int):
     def run(batches):
         for batch in text_slices(batches):
             texts, counts, gone = [], [], []
-            for text, starts in zip(batch.column("text"), batch.column("starts")):
+            for text, starts, copy in zip(*map(batch.column, ("text", "starts", "copy"))):
                 words = _WORD.findall((text.as_py() or "").encode())
                 counts.append(len(words))
-                if starts.is_valid:
+                if copy.as_py() and len(words) >= width:
+                    words = []
+                elif starts.is_valid:
                     change = np.zeros(len(words) + 1, np.int64)
-                    starts = np.unique(starts.values.to_numpy())
+                    starts = starts.values.to_numpy()
                     change[starts] += 1
                     np.subtract.at(change, np.minimum(starts + width, len(words)), 1)
                     words = list(compress(words, np.cumsum(change[:-1]) == 0))
@@ -118,19 +123,28 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
     Other columns are not read.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
+    # The joins below all need ``own`` dealt out in the same way and leave its
+    # rows and columns alone, so Spark shuffles the texts once.
     own = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"), "text")
     key = f"id {kind}, version long"
-    anchors = own.filter("id IS NOT NULL AND text IS NOT NULL").mapInArrow(
+    originals = (docs.filter("doc_id IS NOT NULL AND text IS NOT NULL")
+                 .groupBy(F.xxhash64("text").alias("version"), F.hash("text").alias("check"))
+                 .agg(F.min("doc_id").alias("id")).select("id", "version", F.lit(True).alias("original")))
+    anchors = own.join(originals, ["id", "version"], "left").select(
+        "id", "version", F.when(F.col("original"), F.col("text")).alias("text")).mapInArrow(
         _anchors(width), f"{key}, anchors array<long>").select(
         "id", "version", F.explode("anchors").alias("anchor"))
     spread = anchors.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"))
     shared = anchors.join(spread.filter("low < high").select("anchor"), "anchor").groupBy(
         "id", "version").agg(F.collect_set("anchor").alias("shared"))
-    windows = own.join(shared, ["id", "version"]).mapInArrow(
+    windows = own.join(shared, ["id", "version"], "left").select(
+        "id", "version", F.when(F.col("shared").isNotNull(), F.col("text")).alias("text"), "shared").mapInArrow(
         _shared_windows(width), f"{key}, windows array<struct<at:int,h:long>>").select(
         "id", "version", F.explode("windows").alias("w")).select("id", "version", "w.at", "w.h")
     first = windows.groupBy("h").agg(F.min("id").alias("low"), F.max("id").alias("high"))
     later = windows.join(first.filter("low < high").select("h", "low"), "h").filter("id > low")
-    starts = later.groupBy("id", "version").agg(F.collect_list("at").alias("starts"))
-    return own.join(starts, ["id", "version"], "left").mapInArrow(
+    starts = later.groupBy("id", "version").agg(F.collect_set("at").alias("starts"))
+    marks = originals.join(starts, ["id", "version"], "left")
+    return own.join(marks, ["id", "version"], "left").select(
+        "id", "text", "starts", (F.col("id").isNotNull() & F.col("original").isNull()).alias("copy")).mapInArrow(
         _cut(width), f"doc_id {kind}, n_words long, n_removed long, text string")
