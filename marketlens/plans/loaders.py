@@ -25,10 +25,14 @@ def clean_bar_table(spark: SparkSession, root: str, cluster_by_symbol: bool = Fa
     return clean_bars(table(spark, root, "bars"), cluster_by_symbol, values)
 
 
-def filled_bar_table(spark: SparkSession, root: str) -> DataFrame:
-    """Clean bars with OHLCV gaps filled within each symbol."""
-    bars = clean_bar_table(spark, root, True, OHLCV).select("symbol", "ts", "date", *OHLCV)
-    return fill_gaps(bars)
+def filled_bar_table(spark: SparkSession, root: str,
+                     values: Sequence[str] = OHLCV) -> DataFrame:
+    """Clean bars with the gaps of ``values`` filled within each symbol.
+
+    Only those columns (and the keys) are read and shuffled.
+    """
+    bars = clean_bar_table(spark, root, True, values).select("symbol", "ts", "date", *values)
+    return fill_gaps(bars, list(values))
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

@@ -131,51 +131,51 @@ def bar_positions(spark: SparkSession, root: str) -> DataFrame:
 
 def drawdown_series(spark: SparkSession, root: str) -> DataFrame:
     """Per bar cumulative return, drawdown and 90-bar minimum drawdown."""
-    return drawdowns(filled_bar_table(spark, root).select("symbol", "ts", "close"))
+    return drawdowns(filled_bar_table(spark, root, ["close"]).select("symbol", "ts", "close"))
 
 
 def moving_averages(spark: SparkSession, root: str) -> DataFrame:
     """5-, 10-, 20- and 50-bar simple moving averages of the close."""
-    bars = filled_bar_table(spark, root).select("symbol", "ts", "close")
+    bars = filled_bar_table(spark, root, ["close"]).select("symbol", "ts", "close")
     cols = ind.moving_average_cols()
     return bars.select("symbol", "ts", *[c.alias(n) for n, c in cols.items()])
 
 
 def rsi(spark: SparkSession, root: str) -> DataFrame:
     """14-bar relative strength index."""
-    bars = filled_bar_table(spark, root).select("symbol", "ts", "close")
+    bars = filled_bar_table(spark, root, ["close"]).select("symbol", "ts", "close")
     return bars.select("symbol", "ts", ind.rsi_col().alias("rsi"))
 
 
 def macd(spark: SparkSession, root: str) -> DataFrame:
     """MACD line and signal line."""
-    bars = filled_bar_table(spark, root).select("symbol", "ts", "close")
+    bars = filled_bar_table(spark, root, ["close"]).select("symbol", "ts", "close")
     return ind.with_macd(bars).select("symbol", "ts", "macd", "macd_signal")
 
 
 def bollinger_bands(spark: SparkSession, root: str) -> DataFrame:
     """20-bar Bollinger bands."""
-    bars = filled_bar_table(spark, root).select("symbol", "ts", "close")
+    bars = filled_bar_table(spark, root, ["close"]).select("symbol", "ts", "close")
     cols = ind.bollinger_cols()
     return bars.select("symbol", "ts", *[c.alias(n) for n, c in cols.items()])
 
 
 def price_changes(spark: SparkSession, root: str) -> DataFrame:
     """1-, 5- and 20-bar close returns."""
-    bars = filled_bar_table(spark, root).select("symbol", "ts", "close")
+    bars = filled_bar_table(spark, root, ["close"]).select("symbol", "ts", "close")
     cols = ind.price_change_cols()
     return bars.select("symbol", "ts", *[c.alias(n) for n, c in cols.items()])
 
 
 def volume_ratio(spark: SparkSession, root: str) -> DataFrame:
     """20-bar mean volume and volume relative to it."""
-    bars = filled_bar_table(spark, root).select("symbol", "ts", "volume")
+    bars = filled_bar_table(spark, root, ["volume"]).select("symbol", "ts", "volume")
     cols = ind.volume_cols()
     return bars.select("symbol", "ts", *[c.alias(n) for n, c in cols.items()])
 
 
 def stock_feature_table(spark: SparkSession, root: str) -> DataFrame:
-    bars = filled_bar_table(spark, root).select("symbol", "ts", "close")
+    bars = filled_bar_table(spark, root, ["close"]).select("symbol", "ts", "close")
     return snapshot(bars, table(spark, root, "listings"))
 
 
@@ -228,7 +228,7 @@ def sector_exposure_query(spark: SparkSession, root: str) -> DataFrame:
 
 def sector_momentum(spark: SparkSession, root: str) -> DataFrame:
     """Per sector and day: mean 20-bar return and breadth of the sector's symbols."""
-    return momentum(filled_bar_table(spark, root).select("symbol", "ts", "date", "close"),
+    return momentum(filled_bar_table(spark, root, ["close"]),
                     table(spark, root, "listings"))
 
 

@@ -25,9 +25,9 @@ def clean_bars(bars: DataFrame, cluster_by_symbol: bool = False,
     of all bars spreads over many reducers.  Values are copied unchanged,
     nulls included, and a later revision wins even when its value is null.
 
-    With ``cluster_by_symbol`` the bars are hash-partitioned by symbol
-    instead, which the per-symbol windows that follow then reuse: one
-    exchange instead of two.
+    With ``cluster_by_symbol`` the clean bars are then hash-partitioned by
+    symbol, which the per-symbol windows that follow reuse.  Repeated
+    downloads are gone by then, so a symbol's task gets one row per bar.
 
     ``values`` names the bar fields to keep.  They are packed into the
     ``max_by`` struct, which Catalyst cannot prune afterwards, so a caller
@@ -35,12 +35,12 @@ def clean_bars(bars: DataFrame, cluster_by_symbol: bool = False,
     those columns.
     """
     values = list(values)
-    if cluster_by_symbol:
-        bars = bars.repartition("symbol")
     latest = (
         bars.groupBy("symbol", "ts")
         .agg(F.max_by(F.struct(*values, "fetched_at"), "fetched_at").alias("b"))
     )
+    if cluster_by_symbol:
+        latest = latest.repartition("symbol")
     return latest.select(
         "symbol", "ts", utc_date("ts").alias("date"),
         *[F.col(f"b.{c}").alias(c) for c in values],

@@ -36,3 +36,18 @@ def test_allocation_totals_broadcast_tier_rows_to_investors(spark, sf001):
     # only per-symbol tables (screen and snapshot) may be joined by shuffle.
     assert re.search(r"BroadcastHashJoin \[screen#\d+, sizing#\d+\]", plan)
     assert not re.search(r"(SortMergeJoin|ShuffledHashJoin) \[screen", plan)
+
+
+def test_price_windows_read_one_value_and_drop_repeats_before_the_symbol_shuffle(spark, sf001):
+    from marketlens.plans import market
+
+    for query in (market.rsi, market.macd, market.stock_features):
+        plan = _plan(query(spark, sf001))
+        scans = [line for line in plan.splitlines()
+                 if "FileScan parquet" in line and "bars.parquet" in line]
+        assert scans and all("close#" in s and "open#" not in s and "volume#" not in s
+                             for s in scans)
+    below = _plan(market.rsi(spark, sf001)).splitlines()
+    first = max(i for i, line in enumerate(below) if "Exchange" in line)
+    assert re.search(r"hashpartitioning\(symbol#\d+, ts#\d+, \d+\)", below[first])
+    assert "partial_max_by" in "".join(below[first + 1:])
