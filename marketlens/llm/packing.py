@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from marketlens.session import shared_dir
 
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+END_OF_TEXT = "<|endoftext|>"
 END_OF_DOCUMENT = b"\0\0\0\0"
 _PIECE = ("start long, length long, doc_tokens long, sequence_id long, offset long, "
           "open boolean, ids binary")
@@ -34,19 +35,24 @@ class _Irregular(Exception):
 class TokenBytes(dict):
     """Token ids of texts as little-endian unsigned 32-bit bytes.
 
+    The end-of-text marker is one token, whose id follows the last rank.
+
     A blank always begins a token of its own word, so words can be encoded
     apart and remembered, as most repeat.
     """
 
     def __init__(self, ranks: Iterable[str], limit: int = 400_000):
         pairs = (line.split() for line in ranks if line.strip())
+        ranked = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.encoding = tiktoken.Encoding(
-            "byte_bpe", pat_str=SPLIT, special_tokens={},
-            mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
+            "byte_bpe", pat_str=SPLIT, mergeable_ranks=ranked,
+            special_tokens={END_OF_TEXT: max(ranked.values()) + 1})
         self.limit = limit
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        ids = (self.encoding.encode(text, allowed_special="all") if END_OF_TEXT in text
+               else self.encoding.encode_ordinary(text))
+        return np.array(ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if word != word.strip() or not word:

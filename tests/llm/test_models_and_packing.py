@@ -18,6 +18,9 @@ def test_packed_pieces_join_to_the_tokens_of_each_text(spark, sf001):
     folder = os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR is not set")
     texts = [r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").select("text").collect()]
     texts += ["", None, " lead", "two  blanks ", "tab\t x\n\n y", "it's  odd", "　x 12ab"]
+    # Made-up texts that hold the vocabulary's end-of-text marker.
+    texts += ["<|endoftext|>", "a <|endoftext|> b", "a<|endoftext|>\n b  <|endoftext|><|endoftext|",
+              "x \n<|endoftext|>"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     pieces = pack_documents(docs, os.path.join(folder, "byte_bpe_50k.tiktoken")).toPandas()
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
