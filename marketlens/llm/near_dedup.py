@@ -170,7 +170,8 @@ def _split_large(groups: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]
     each = checkpointed(parts.select("g", "id", "n", F.size("s").alias("d"),
                                      F.explode("s").alias("x")))
     rare = each.groupBy("g", "x").agg(F.count("*").alias("c")).filter("c > 1")
-    most = F.floor(reach * F.col("n") * (1 + 100 / percent)) + 1
+    # Whole numbers, as a rounded fraction would lose links at exactly ``percent``.
+    most = F.expr(f"n * {100 - percent} div {percent} + 1")
     places = F.sort_array(F.collect_list(F.struct("c", "x")))
     prefix = each.join(rare, ["g", "x"]).groupBy("g", "id", "n", "d").agg(places.alias("p")).select(
         "g", "id", "n", F.explode(F.slice("p", 1, F.greatest(
