@@ -11,6 +11,7 @@ from marketlens.llm.common import read_landed
 from marketlens.llm.conversations import format_conversations
 from marketlens.llm.decontamination import find_benchmark_items
 from marketlens.llm.line_dedup import remove_repeated_lines
+from marketlens.llm.mixing import mix_sources
 from marketlens.llm.near_dedup import near_duplicates
 from marketlens.llm.packing import pack_documents
 from marketlens.llm.passage_dedup import remove_repeated_passages
@@ -18,6 +19,7 @@ from marketlens.llm.quality_classifier import fit_quality, score_quality
 from marketlens.llm.quality_rules import passes, rule_ledger
 from marketlens.llm.toxicity import fit_toxicity, score_toxicity
 from marketlens.llm.url_filter import judge_urls
+from marketlens.llm.whitening import whitened_embeddings
 
 # Hosts and paths whose standing is known.
 URL_RULES = (
@@ -94,3 +96,14 @@ def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataF
     """Words left in each document after removal of passages of 50 words or more."""
     cut = remove_repeated_passages(read_landed(spark, root, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def embedding_axes(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings along their four principal axes, with variance 1 along each."""
+    return whitened_embeddings(read_landed(spark, root, "embeddings"))
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document a mixture by source weight takes."""
+    _, documents = mix_sources(read_landed(spark, root, "documents"))
+    return documents.select("doc_id", "size", "source_size", "target", "taken", "source")
