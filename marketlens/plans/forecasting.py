@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import utc_date
 from marketlens.operators import forecast as fc
+from marketlens.operators import market_model as mm
 from marketlens.operators import sequences as sq
 from marketlens.plans.loaders import checkpointed, filled_bar_table, written
 from marketlens.plans.sentiment import market_feature_rows
@@ -73,3 +74,14 @@ def forecast_evaluation(spark: SparkSession, root: str) -> DataFrame:
     path = output_dir(spark, "forecast_evaluation")
     metrics.orderBy("rmse", "symbol").coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.schema(metrics.schema).parquet(path)
+
+
+def market_model_evaluation(spark: SparkSession, root: str, target: str = "close",
+                            horizons: tuple[int, ...] = mm.HORIZONS) -> DataFrame:
+    """Validation error of the market model per symbol and horizon, beside no change.
+
+    The models are saved and scored as loaded; the metrics are written as a table.
+    """
+    windows = checkpointed(mm.market_windows(market_feature_rows(spark, root), target, horizons))
+    models = written(mm.fit_market_model(windows, horizons), output_dir(spark, "market_models"))
+    return written(mm.market_model_errors(windows, models), output_dir(spark, "market_model_metrics"))

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.operators import backtest as bt
 from marketlens.operators import indicators as ind
 from marketlens.operators.recommend import (
-    allocation_totals_by_tier, match_users, sector_exposure, sector_exposure_by_tier,
+    allocation_totals_by_tier, match_users, sector_exposure, sector_exposure_by_tier, tier_allocations,
 )
 from marketlens.operators.risk import drawdown_series as drawdowns
 from marketlens.operators.risk import risk_screen as screen_tiers
@@ -235,3 +236,18 @@ def sector_momentum(spark: SparkSession, root: str) -> DataFrame:
 def listed_symbols_without_bars(spark: SparkSession, root: str) -> DataFrame:
     """Listed symbols that have no bar at all (the bar ingest's side output)."""
     return listed_without_bars(table(spark, root, "listings"), table(spark, root, "bars"))
+
+
+def recommendation_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly returns of each tier's portfolio, picked from earlier bars only, as a table."""
+    bars = clean_bar_table(spark, root, True, ["close"])
+    snapshots = checkpointed(bt.monthly_snapshots(bars))
+    return written(bt.backtest(snapshots), output_dir(spark, "recommendation_backtest"))
+
+
+def portfolio_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Per investor: volatility, drawdown and possible loss of the recommended portfolio."""
+    filled = checkpointed(filled_bar_table(spark, root, ["close"]).select("symbol", "ts", "date", "close"))
+    features = checkpointed(snapshot(filled, table(spark, root, "listings")))
+    return bt.portfolio_risk(table(spark, root, "investors"),
+                             tier_allocations(screen_tiers(features), features), filled)
