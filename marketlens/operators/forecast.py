@@ -15,19 +15,20 @@ def next_bar_close(forecasts: DataFrame, clean_bars: DataFrame,
     """Close of the first clean bar dated after each forecast's date.
 
     An as-of lookup written as one ordered pass per symbol: forecasts and
-    bars are unioned and ordered by date descending (a forecast before a bar
-    of the same date), so the nearest later bar is the last bar among the
-    preceding rows; that running frame is evaluated incrementally.
+    bars are unioned and ordered from the newest to the oldest (a forecast
+    before the bars of its date), so the nearest later bar is the last bar among
+    the preceding rows; that running frame is evaluated incrementally.  Of
+    several bars on that next date, the first by time counts.
     """
     carry = list(carry)
     f = forecasts.select("symbol", "date", "predicted_price", *carry,
-                         F.lit(0).alias("is_bar"), F.lit(None).cast("struct<close:double>")
-                         .alias("bar"))
+                         F.lit(0).alias("is_bar"), F.lit(None).cast("timestamp").alias("ts"),
+                         F.lit(None).cast("struct<close:double>").alias("bar"))
     b = clean_bars.select("symbol", "date", F.lit(None).cast("double").alias("predicted_price"),
                           *[F.lit(None).cast(forecasts.schema[c].dataType).alias(c)
                             for c in carry],
-                          F.lit(1).alias("is_bar"), F.struct("close").alias("bar"))
-    w = (Window.partitionBy("symbol").orderBy(F.col("date").desc(), F.col("is_bar").asc())
+                          F.lit(1).alias("is_bar"), "ts", F.struct("close").alias("bar"))
+    w = (Window.partitionBy("symbol").orderBy(F.desc("date"), "is_bar", F.desc("ts"))
          .rowsBetween(Window.unboundedPreceding, -1))
     nxt = F.last("bar", ignorenulls=True).over(w)
     return (f.unionByName(b).select("symbol", "date", "predicted_price", *carry, "is_bar",

@@ -79,6 +79,15 @@ def signal_counts(spark: SparkSession, root: str) -> DataFrame:
     return sg.signal_counts(signal_rows(spark, root))
 
 
+def signal_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and combined action: how many signals the next close bore out."""
+    signals = sg.trading_signals(table(spark, root, "forecasts"), lb.latest_sentiment(_headlines(spark, root)),
+                                 keep=["current_price"])
+    realised = fc.next_bar_close(signals.withColumnRenamed("price_prediction", "predicted_price"),
+                                 _closes(spark, root), ["current_price", "combined_signal"])
+    return sg.signal_outcomes(realised)
+
+
 def forecast_accuracy_rows(spark: SparkSession, root: str) -> DataFrame:
     return fc.forecast_accuracy(table(spark, root, "forecasts"), _closes(spark, root))
 

@@ -168,6 +168,8 @@ flag AS (
                              "json_extract_string(body, '$.content.clickThroughUrl.url')"
                              ) + """, '') AS url
   FROM flag WHERE channel = 'api' AND json_valid(body)
+), titled AS (
+  SELECT * FROM api WHERE regexp_matches(headline, '\\S')
 ), rss AS (
   SELECT symbol, fetched_at, feed_pos,
     try_strptime(regexp_replace(trim(""" + _xml("pubDate") + """), '^[A-Za-z]+,\\s*', ''),
@@ -177,15 +179,15 @@ flag AS (
     coalesce(""" + _xml("link") + """, '') AS url
   FROM flag WHERE channel = 'rss' AND NOT has_api AND body LIKE '%</item>'
 ), all_rows AS (
-  SELECT * FROM api UNION ALL SELECT * FROM rss WHERE ts IS NOT NULL
+  SELECT * FROM titled UNION ALL SELECT * FROM rss WHERE ts IS NOT NULL
 ), kept AS (
   SELECT a.* FROM all_rows a JOIN (SELECT DISTINCT symbol, fetched_at FROM news_items) f
     USING (symbol, fetched_at)
-  WHERE a.ts >= a.fetched_at - INTERVAL 90 DAY AND regexp_matches(a.headline, '\\S')
+  WHERE a.ts >= a.fetched_at - INTERVAL 90 DAY
 ), news AS (
   SELECT symbol, fetched_at, feed_pos, ts, headline, source, url FROM (
     SELECT *, row_number() OVER (PARTITION BY symbol, fetched_at ORDER BY feed_pos) AS r
-    FROM kept) WHERE r <= 500
+    FROM kept) WHERE r <= 500 AND regexp_matches(headline, '\\S')
 )"""
 
 NEWS_TABLE_SQL = "WITH " + NEWS_CTE + " SELECT * FROM news"

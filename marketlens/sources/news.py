@@ -1,8 +1,7 @@
 """Raw news payloads (two JSON shapes and RSS items) to dated headlines.
 
-Bodies are parsed with Spark's ``from_json`` and ``from_xml`` against fixed
-superset schemas; a body that does not parse lands in a corrupt-record
-field and is dropped.  The API-before-RSS rule and the per-fetch cap are
+JSON bodies are read field by field; RSS items are parsed with ``from_xml``
+against a fixed superset schema.  A body that does not parse is dropped.  The API-before-RSS rule and the per-fetch cap are
 window functions over the fetch key (symbol, fetched_at), which Spark plans
 as one exchange.
 """
@@ -35,28 +34,36 @@ def rfc822_timestamp(text: Column) -> Column:
     )
 
 
+def _text(value: Column) -> Column:
+    """A field's text; an object or a list in its place counts as missing."""
+    nested = value.rlike(r"^[{\[]") & F.try_parse_json(value).isNotNull()
+    return F.when(~nested, value)
+
+
 def parse_api(rows: DataFrame) -> DataFrame:
     """API payloads (flat or nested) to headline rows; unparseable bodies drop.
 
-    Fields are read one by one, so a field of an unexpected type is missing or
-    converted and does not cost the row.
+    A body is read once, field by field, so that a field of an unexpected type is
+    missing or converted and does not cost the row.  Of repeated fields the last
+    counts.
     """
-    parsed = rows.select("symbol", "fetched_at", "feed_pos",
-                         F.try_parse_json("body").alias("j")).where(
-        F.try_variant_get("j", "$", "map<string,variant>").isNotNull())
-    field = lambda path: F.try_variant_get("j", f"$.{path}", "string")
-    headline = first_nonempty(field("title"), field("content.title"))
-    pub = F.nullif(field("content.pubDate"), F.lit(""))
-    seconds = field("providerPublishTime").try_cast("double").try_cast("bigint")
-    ts = F.coalesce(F.try_to_timestamp(pub), F.timestamp_seconds(seconds),
+    keys = ["symbol", "fetched_at", "feed_pos"]
+    flat = rows.select(*keys, F.json_tuple(
+        "body", "title", "publisher", "link", "providerPublishTime", "provider", "content")
+        .alias("title", "publisher", "link", "seconds", "provider", "content"))
+    nested = flat.select("*", F.json_tuple(
+        "content", "title", "pubDate", "provider", "canonicalUrl", "clickThroughUrl")
+        .alias("inner_title", "pub_date", "inner_provider", "canonical", "clicked"))
+    field = lambda c, name: _text(F.get_json_object(c, f"$.{name}"))
+    headline = first_nonempty(_text(F.col("title")), _text(F.col("inner_title")))
+    seconds = F.col("seconds").try_cast("double").try_cast("bigint")
+    ts = F.coalesce(F.try_to_timestamp(F.nullif("pub_date", F.lit(""))), F.timestamp_seconds(seconds),
                     F.timestamp_seconds(F.lit(0)))
-    source = first_nonempty(field("publisher"), field("provider.displayName"),
-                            field("content.provider.displayName"), default=DEFAULT_SOURCE)
-    url = first_nonempty(field("link"), field("content.canonicalUrl.url"),
-                         field("content.clickThroughUrl.url"), default="")
-    return parsed.select("symbol", "fetched_at", "feed_pos", ts.alias("ts"),
-                         squash_spaces(headline).alias("headline"),
-                         source.alias("source"), url.alias("url"))
+    source = first_nonempty(_text(F.col("publisher")), field("provider", "displayName"),
+                            field("inner_provider", "displayName"), default=DEFAULT_SOURCE)
+    url = first_nonempty(_text(F.col("link")), field("canonical", "url"), field("clicked", "url"), default="")
+    return nested.select(*keys, ts.alias("ts"), squash_spaces(headline).alias("headline"),
+                         source.alias("source"), url.alias("url")).where(F.col("headline").rlike(r"\S"))
 
 
 def parse_rss(rows: DataFrame) -> DataFrame:
@@ -78,6 +85,7 @@ def news_table(news_items: DataFrame, lookback_days: int = LOOKBACK_DAYS,
     """Dated headlines per fetch; RSS only for fetches without API items.
 
     The API check is made on the raw rows, before any parsing or filter.
+    Blank RSS headlines count towards the cap and are dropped after it.
     ``max_per_fetch`` <= 0 means no cap.
     """
     fetch = Window.partitionBy("symbol", "fetched_at")
@@ -92,10 +100,8 @@ def news_table(news_items: DataFrame, lookback_days: int = LOOKBACK_DAYS,
     api = parse_api(news_items.where(is_api))
     rss = parse_rss(rss_only)
     rows = api.unionByName(rss).where(
-        (F.col("ts") >= F.col("fetched_at") - F.make_dt_interval(F.lit(lookback_days)))
-        & F.col("headline").rlike(r"\S")
-    )
+        F.col("ts") >= F.col("fetched_at") - F.make_dt_interval(F.lit(lookback_days)))
     if max_per_fetch > 0:
         rank = F.row_number().over(fetch.orderBy("feed_pos"))
         rows = rows.withColumn("_r", rank).where(F.col("_r") <= max_per_fetch).drop("_r")
-    return rows.select(*NEWS_COLUMNS)
+    return rows.where(F.col("headline").rlike(r"\S")).select(*NEWS_COLUMNS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.labels import validation_quotas
 from marketlens.plans.forecasting import forecast_evaluation
-from marketlens.sources.news import parse_api
+from marketlens.sources.news import news_table, parse_api
 from marketlens.sources.price_files import read_price_files
 
 
@@ -51,3 +51,23 @@ def test_forecast_errors_of_short_and_of_newly_moving_symbols(spark, tmp_path):
     got = {r.symbol: r for r in forecast_evaluation(spark, str(tmp_path)).collect()}
     assert got["AAA"].rmse == 1
     assert got["BBB"].rmse > 10
+
+
+def test_blank_rss_headlines_count_towards_the_cap(spark):
+    """A made-up fetch of 501 items, one of the first 500 without a title."""
+    item = ("<item><title>{}</title><link>u</link><pubDate>Sun, 01 Jan 2023 00:00:00 +0000</pubDate></item>")
+    rows = [("KWX", "rss", dt.datetime(2023, 1, 2), i, item.format("" if i == 7 else f"t{i}")) for i in range(501)]
+    items = spark.createDataFrame(rows, "symbol string, channel string, fetched_at timestamp, feed_pos long, body string")
+    kept = sorted(r.feed_pos for r in news_table(items).collect())
+    assert kept == [i for i in range(500) if i != 7]
+    assert news_table(items, max_per_fetch=0).count() == 500
+
+
+def test_repeated_and_misshapen_news_fields(spark):
+    """Made-up payloads: of repeated titles the last counts, an object is no title."""
+    bodies = ['{"title": "a", "title": "b"}', '{"title": {"x": 1}, "content": {"title": "inner"}}',
+              '{"title": "{odd} text"}', '{"title": "x", "publisher": ["y"], "provider": {"displayName": "z"}}']
+    rows = spark.createDataFrame([("KWX", dt.datetime(2023, 1, 1), i, b) for i, b in enumerate(bodies)],
+                                 "symbol string, fetched_at timestamp, feed_pos long, body string")
+    got = [(r.headline, r.source) for r in parse_api(rows).orderBy("feed_pos").collect()]
+    assert [h for h, _ in got] == ["b", "inner", "{odd} text", "x"] and got[3][1] == "z"
