@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import zlib
+from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators.series import OHLCV, fill_gaps
-from marketlens.session import shared_dir
+from marketlens.session import output_dir, shared_dir
 from marketlens.sources.bars import BAR_VALUES, clean_bars
 from marketlens.sources.tables import read_table
 
@@ -60,3 +62,16 @@ def written(df: DataFrame, path: str, partition_by: list[str] | None = None,
     write_table(df, path, partition_by, fmt)
     out = df.sparkSession.read.format(fmt).schema(df.schema).load(path)
     return out.select(*df.columns)
+
+
+def state_dir(spark: SparkSession, root: str, name: str) -> str:
+    """Folder of state that later runs load, such as models: one for each landed folder."""
+    return f"{output_dir(spark, name)}/{zlib.crc32(root.rstrip('/').encode()):08x}"
+
+
+def saved_table(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The table saved at ``path``, or what ``make`` saves there if there is none yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return make()

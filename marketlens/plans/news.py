@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import classifier as clf
 from marketlens.operators import forecast as fc
 from marketlens.operators import labels as lb
 from marketlens.operators import signals as sg
-from marketlens.plans.loaders import checkpointed, clean_bar_table, table, written
+from marketlens.plans.loaders import checkpointed, clean_bar_table, state_dir, table, written
 from marketlens.session import output_dir, run_dir
 from marketlens.sources.label_store import read_label_store, upsert_label_store
 from marketlens.sources.news import news_table as news_table_of
@@ -132,10 +134,20 @@ def trained_classifier(spark: SparkSession, root: str):
     """Fit the headline classifier on the training split and save it."""
     parts = clf.prompt_parts(checkpointed(training_rows(spark, root)))
     model = clf.fit_classifier(parts.where("split = 'train'"))
-    model.write().overwrite().save(output_dir(spark, "headline_classifier"))
+    model.write().overwrite().save(state_dir(spark, root, "headline_classifier"))
     return model, parts
 
 
+def saved_classifier(spark: SparkSession, root: str) -> PipelineModel:
+    """The classifier that was saved last; the first call trains it."""
+    path = state_dir(spark, root, "headline_classifier")
+    try:
+        spark.read.text(f"{path}/metadata")
+    except AnalysisException:
+        trained_classifier(spark, root)
+    return PipelineModel.load(path)
+
+
 def train_text_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Train the headline classifier and report its accuracy per split."""
     model, parts = trained_classifier(spark, root)
@@ -143,8 +155,7 @@ def train_text_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def classify_headlines(spark: SparkSession, root: str) -> DataFrame:
-    """Label every normalised headline with the trained classifier."""
-    model, _ = trained_classifier(spark, root)
+    """Label every normalised headline with the saved classifier."""
     rows = news_table_rows(spark, root).select("symbol", "fetched_at", "feed_pos", "headline")
-    return clf.classify(model, rows).select(
+    return clf.classify(saved_classifier(spark, root), rows).select(
         "symbol", "fetched_at", "feed_pos", "headline", "sentiment", "confidence")

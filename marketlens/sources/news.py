@@ -34,6 +34,11 @@ def rfc822_timestamp(text: Column) -> Column:
     )
 
 
+def _once(rows: DataFrame, *columns: Column) -> DataFrame:
+    """``rows.select(*columns)``, but later filters use the values and don't work them out again."""
+    return rows.select(F.inline(F.array(F.struct(*columns))))
+
+
 def _text(value: Column) -> Column:
     """A field's text; an object or a list in its place counts as missing."""
     nested = value.rlike(r"^[{\[]") & F.try_parse_json(value).isNotNull()
@@ -62,18 +67,17 @@ def parse_api(rows: DataFrame) -> DataFrame:
     source = first_nonempty(_text(F.col("publisher")), field("provider", "displayName"),
                             field("inner_provider", "displayName"), default=DEFAULT_SOURCE)
     url = first_nonempty(_text(F.col("link")), field("canonical", "url"), field("clicked", "url"), default="")
-    return nested.select(*keys, ts.alias("ts"), squash_spaces(headline).alias("headline"),
-                         source.alias("source"), url.alias("url")).where(F.col("headline").rlike(r"\S"))
+    return _once(nested, *map(F.col, keys), ts.alias("ts"), squash_spaces(headline).alias("headline"),
+                 source.alias("source"), url.alias("url")).where(F.col("headline").rlike(r"\S"))
 
 
 def parse_rss(rows: DataFrame) -> DataFrame:
     """RSS ``<item>`` payloads to headline rows; undated or broken items drop."""
-    x = F.from_xml("body", RSS_SCHEMA, CORRUPT)
-    parsed = rows.select("symbol", "fetched_at", "feed_pos", x.alias("x")).where(
+    keys = ["symbol", "fetched_at", "feed_pos"]
+    parsed = _once(rows, *map(F.col, keys), F.from_xml("body", RSS_SCHEMA, CORRUPT).alias("x")).where(
         F.col("x").isNotNull() & F.col("x._corrupt").isNull())
-    ts = rfc822_timestamp(F.col("x.pubDate"))
-    return parsed.select(
-        "symbol", "fetched_at", "feed_pos", ts.alias("ts"),
+    return _once(
+        parsed, *map(F.col, keys), rfc822_timestamp(F.col("x.pubDate")).alias("ts"),
         squash_spaces(F.col("x.title")).alias("headline"),
         first_nonempty(F.col("x.source._VALUE"), default=DEFAULT_SOURCE).alias("source"),
         F.coalesce(F.col("x.link"), F.lit("")).alias("url"),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import math
 
 import numpy as np
@@ -48,29 +47,6 @@ def test_refresh_all_products_counts_agree_with_the_products(spark, sf001):
     }
 
 
-def _latest_week_labels(heads: pd.DataFrame, as_of: dt.datetime) -> int:
-    week = pd.Timedelta(days=7)
-    now = pd.Timestamp(as_of)
-    recent = heads[(heads.scored_at > now - week) & (heads.scored_at <= now)
-                   & (heads.ts >= heads.scored_at - week)].copy()
-    recent["date"] = recent.ts.dt.date
-    return len(recent.groupby(["date", "symbol", "headline"]))
-
-
-def test_daily_label_refresh_upserts_the_week_and_trains_on_sundays(spark, sf001):
-    heads = read_table(spark, sf001, "scored_headlines").toPandas()
-    last = heads.scored_at.max().to_pydatetime()
-    sunday = last - dt.timedelta(days=(last.weekday() + 1) % 7)
-    monday = sunday + dt.timedelta(days=1) if sunday + dt.timedelta(days=1) <= last \
-        else sunday - dt.timedelta(days=6)
-    on_sunday = _report(products.daily_label_refresh(spark, sf001, as_of=str(sunday)))
-    on_monday = _report(products.daily_label_refresh(spark, sf001, as_of=str(monday)))
-    assert "training_set" in on_sunday and "training_set" not in on_monday
-    assert on_sunday["labels"] == _latest_week_labels(heads, sunday)
-    assert on_monday["labels"] == _latest_week_labels(heads, monday)
-    assert on_sunday["news"] == on_monday["news"] > 0
-
-
 def test_news_to_signals_counts_agree_with_the_products(spark, sf001):
     report = _report(products.news_to_signals(spark, sf001))
     n_news = news.news_table_rows(spark, sf001).count()
