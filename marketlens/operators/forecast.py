@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.operators.sequences import CLOSE_FEATURES, SEQUENCE_LENGTH, scaled, windows
+from marketlens.operators.series import by_symbol
 from marketlens.operators.signals import latest_forecasts
 
 
@@ -120,29 +122,46 @@ def metrics_summary(metrics: DataFrame, forecast_symbols: DataFrame) -> DataFram
 MODEL_KIND = "window-linear-v1"
 WINDOW_FEATURES = ["bias", "close_last", "close_mean5", "close_mean20", "close_mean60",
                    "high_last", "low_last", "volume_last"]
+CLOSE_MEANS = (5, 20, 60)
 
 
-def _mean_close(x: Column, k: int) -> Column:
-    tail = F.slice(x, -k, k)
-    total = F.aggregate(tail, F.lit(0.0), lambda acc, r: acc + F.coalesce(r[2], F.lit(0.0)))
-    return total / F.lit(float(k))
+def forecast_samples(scaled_bars: DataFrame) -> DataFrame:
+    """One sample per bar with 60 earlier ones; ``x`` holds their WINDOW_FEATURES.
 
+    The features are window aggregates over the scaled bars, so the 60 bars
+    themselves are never copied into a sample.
+    """
+    w = by_symbol()
+    value = lambda name: F.coalesce(F.col(f"_s_{name}"), F.lit(0.0))
+    last = lambda name: F.lag(value(name), 1).over(w)
+    means = [F.avg(value("close")).over(w.rowsBetween(-k, -1)) for k in CLOSE_MEANS]
+    x = F.array(F.lit(1.0), last("close"), *means, last("high"), last("low"), last("volume"))
+    return windows(scaled_bars, CLOSE_FEATURES, x=x)
 
-def window_features(x: Column) -> Column:
-    """Array of WINDOW_FEATURES computed from a window of [high, low, close, volume]."""
-    last = F.element_at(x, -1)
-    return F.array(
-        F.lit(1.0),
-        F.coalesce(last[2], F.lit(0.0)),
-        _mean_close(x, 5), _mean_close(x, 20), _mean_close(x, 60),
-        F.coalesce(last[0], F.lit(0.0)),
-        F.coalesce(last[1], F.lit(0.0)),
-        F.coalesce(last[3], F.lit(0.0)),
-    )
+
+def latest_windows(filled: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Each symbol's last 60 bars as model input: symbol, ts, close, its bounds and ``x``.
+
+    ``bounds`` are the saved ones, per symbol and feature.  Symbols without
+    bounds or with fewer bars are left out.
+    """
+    position = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("ts")))
+    last = filled.withColumn("_r", position).where(F.col("_r") <= SEQUENCE_LENGTH)
+    limits = bounds.groupBy("symbol").agg(*[
+        F.max_by(F.struct("min_value", "max_value"), F.col("feature") == f).alias(f"_b_{f}") for f in CLOSE_FEATURES])
+    value = {f: F.coalesce(scaled(F.col(f).cast("double"), F.col(f"_b_{f}.min_value"), F.col(f"_b_{f}.max_value")),
+                           F.lit(0.0)) for f in CLOSE_FEATURES}
+    newest = lambda c: F.max_by(c, "ts")
+    means = [F.avg(F.when(F.col("_r") <= k, value["close"])) for k in CLOSE_MEANS]
+    return last.join(limits, "symbol").groupBy("symbol").agg(
+        F.max("ts").alias("ts"), newest(F.col("close").cast("double")).alias("close"),
+        F.first("_b_close").alias("bounds"), F.count(F.lit(1)).alias("n"),
+        F.array(F.lit(1.0), newest(value["close"]), *means, newest(value["high"]), newest(value["low"]),
+                newest(value["volume"])).alias("x")).where(F.col("n") == SEQUENCE_LENGTH).drop("n")
 
 
 def fit_forecasters(train: DataFrame) -> DataFrame:
-    """One least-squares next-close model per symbol from its training windows.
+    """One least-squares next-close model per symbol from its training samples.
 
     Columns: symbol, train_samples, train_mse (scaled units), model (binary
     JSON holding the coefficients).  A fit that would not beat the mean of
@@ -150,13 +169,12 @@ def fit_forecasters(train: DataFrame) -> DataFrame:
     exceeds the targets' variance.
     """
     k = len(WINDOW_FEATURES)
-    feats = train.select("symbol", window_features(F.col("x")).alias("f"),
-                         F.col("y_scaled").alias("y")).where(F.col("y").isNotNull())
-    f, y = F.col("f"), F.col("y")
-    sums = [F.sum(f[i] * f[j]).alias(f"a_{i}_{j}") for i in range(k) for j in range(i, k)]
-    sums += [F.sum(f[i] * y).alias(f"b_{i}") for i in range(k)]
-    stats = feats.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy"), F.sum(y * y).alias("syy"), *sums)
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+    f, y = F.col("x"), F.col("y_scaled")
+    stats = train.where(y.isNotNull()).groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy"), F.sum(y * y).alias("syy"),
+        F.array(*[F.sum(f[i] * f[j]) for i, j in pairs]).alias("a"),
+        F.array(*[F.sum(f[i] * y) for i in range(k)]).alias("b"))
     schema = "symbol string, train_samples bigint, train_mse double, model binary"
     names = list(WINDOW_FEATURES)
 
@@ -167,26 +185,23 @@ def fit_forecasters(train: DataFrame) -> DataFrame:
         import numpy as np
         import pandas as pd
 
+        rows, cols = np.array(pairs).T
         for pdf in batches:
-            out = []
-            for _, r in pdf.iterrows():
-                a = np.zeros((k, k))
-                for i in range(k):
-                    for j in range(i, k):
-                        a[i, j] = a[j, i] = r[f"a_{i}_{j}"]
-                b = np.array([r[f"b_{i}"] for i in range(k)])
-                n, sy, syy = float(r["n"]), float(r["sy"]), float(r["syy"])
-                w = np.linalg.lstsq(a, b, rcond=None)[0]
-                mse = (syy - 2 * w @ b + w @ a @ w) / n
-                var = max(syy / n - (sy / n) ** 2, 0.0)
-                if not np.isfinite(mse) or mse > var:
-                    w = np.zeros(k)
-                    w[0] = sy / n
-                    mse = var
-                blob = json.dumps({"kind": MODEL_KIND, "features": names,
-                                   "coef": [float(v) for v in w]}).encode()
-                out.append((r["symbol"], int(n), float(max(mse, 0.0)), blob))
-            yield pd.DataFrame(out, columns=["symbol", "train_samples", "train_mse", "model"])
+            if pdf.empty:
+                continue
+            a = np.zeros((len(pdf), k, k))
+            a[:, rows, cols] = a[:, cols, rows] = np.stack(pdf["a"])
+            b, n = np.stack(pdf["b"]), pdf["n"].to_numpy(float)
+            mean, square = pdf["sy"].to_numpy() / n, pdf["syy"].to_numpy() / n
+            w = np.einsum("sij,sj->si", np.linalg.pinv(a, hermitian=True), b)
+            mse = square + (np.einsum("si,sij,sj->s", w, a, w) - 2 * (w * b).sum(1)) / n
+            var = np.maximum(square - mean ** 2, 0.0)
+            flat = ~np.isfinite(mse) | (mse > var)
+            w[flat] = 0
+            w[flat, 0] = mean[flat]
+            blobs = [json.dumps({"kind": MODEL_KIND, "features": names, "coef": c}).encode() for c in w.tolist()]
+            yield pd.DataFrame({"symbol": pdf["symbol"], "train_samples": pdf["n"],
+                                "train_mse": np.maximum(np.where(flat, var, mse), 0.0), "model": blobs})
 
     return stats.mapInPandas(solve, schema)
 
@@ -198,13 +213,12 @@ def model_coefficients(models: DataFrame) -> DataFrame:
                          .getField("coef").alias("coef"))
 
 
-def predict_scaled(windows: DataFrame, models: DataFrame, how: str = "inner") -> DataFrame:
-    """Add ``prediction`` (scaled) to windows of symbols that have a model.
+def predict_scaled(samples: DataFrame, models: DataFrame, how: str = "inner") -> DataFrame:
+    """Add ``prediction`` (scaled) to samples of symbols that have a model.
 
-    With ``how="left"`` the windows of other symbols stay, without prediction.
+    With ``how="left"`` the samples of other symbols stay, without prediction.
     """
-    coef = model_coefficients(models)
-    joined = windows.join(coef, "symbol", how)
-    dot = F.aggregate(F.zip_with(window_features(F.col("x")), F.col("coef"),
-                                 lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
+    joined = samples.join(model_coefficients(models), "symbol", how)
+    dot = sum((F.col("x")[i] * F.col("coef")[i] for i in range(1, len(WINDOW_FEATURES))),
+              F.col("x")[0] * F.col("coef")[0])
     return joined.withColumn("prediction", dot).drop("coef")

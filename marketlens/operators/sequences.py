@@ -65,11 +65,12 @@ def with_window_scaling(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def windows(scaled_df: DataFrame, features: Sequence[str], length: int = SEQUENCE_LENGTH,
-            train_share: float | None = TRAIN_SHARE) -> DataFrame:
+            train_share: float | None = TRAIN_SHARE, x: Column | None = None) -> DataFrame:
     """One sample per target row with ``length`` earlier rows as input.
 
     Columns: symbol, ts (target), x, y_scaled, y_raw, input_ts, input_close,
     close bounds, sample index k and (optionally) the chronological split.
+    ``x`` replaces the rows themselves, for models that need only a summary.
     """
     w = by_symbol()
     frame = w.rowsBetween(-length, -1)
@@ -78,7 +79,7 @@ def windows(scaled_df: DataFrame, features: Sequence[str], length: int = SEQUENC
     n = F.count(F.lit(1)).over(whole())
     samples = scaled_df.select(
         "symbol", "ts",
-        F.collect_list(row).over(frame).alias("x"),
+        (F.collect_list(row).over(frame) if x is None else x).alias("x"),
         F.col("_s_close").alias("y_scaled"),
         F.col("_close_raw").alias("y_raw"),
         F.lag("ts", 1).over(w).alias("input_ts"),
@@ -117,9 +118,9 @@ def rows_of_training_windows(filled: DataFrame, length: int = SEQUENCE_LENGTH,
     return filled.withColumn("_in_train", pos < cut + length)
 
 
-def close_sequences_fit_on_train(filled: DataFrame, length: int = SEQUENCE_LENGTH,
-                                 train_share: float = TRAIN_SHARE) -> DataFrame:
-    """As ``close_sequences`` but with bounds taken from training-window bars only."""
+def scaled_on_train(filled: DataFrame, length: int = SEQUENCE_LENGTH,
+                    train_share: float = TRAIN_SHARE) -> DataFrame:
+    """Closes, highs, lows and volumes scaled by the bounds of training-window bars only."""
     flagged = rows_of_training_windows(filled, length, train_share)
     w = whole()
     cols = {}
@@ -128,9 +129,8 @@ def close_sequences_fit_on_train(filled: DataFrame, length: int = SEQUENCE_LENGT
         train_x = F.when(F.col("_in_train"), x)
         cols[f] = scaled(x, F.min(train_x).over(w), F.max(train_x).over(w))
     train_close = F.when(F.col("_in_train"), F.col("close").cast("double"))
-    s = flagged.select(
+    return flagged.select(
         "symbol", "ts", F.col("close").cast("double").alias("_close_raw"),
         *[c.alias(f"_s_{f}") for f, c in cols.items()],
         F.min(train_close).over(w).alias("_close_min"),
         F.max(train_close).over(w).alias("_close_max"))
-    return windows(s, CLOSE_FEATURES, length, train_share)
