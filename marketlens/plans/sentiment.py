@@ -31,6 +31,13 @@ def scored_posts(spark: SparkSession, root: str) -> DataFrame:
     return written(scored_post_rows(spark, root), output_dir(spark, "scored_posts"))
 
 
+def symbol_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Daily sentiment per symbol, from the items that mention it, as a table."""
+    scored = s.scored_posts(table(spark, root, "forum_posts"), table(spark, root, "feed_articles"),
+                            table(spark, root, "lexicon"), keep=["title"])
+    return written(s.symbol_sentiment(scored, table(spark, root, "bars")), output_dir(spark, "symbol_sentiment"))
+
+
 def daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Market-wide sentiment statistics per UTC day."""
     return s.daily_sentiment(scored_post_rows(spark, root))
