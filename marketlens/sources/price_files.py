@@ -83,14 +83,15 @@ def _typed(cell: Column, kind: str) -> Column:
 
 
 def standardize_prices(cells: DataFrame, header: str = "_header",
-                       row: str = "_cells", symbol: Column | None = None) -> DataFrame:
+                       row: str = "_cells", symbol: Column | None = None,
+                       keep: dict[str, Column] | None = None) -> DataFrame:
     """Map rows of text cells to typed price fields by their header's names.
 
     ``cells`` holds, per row, the header array and the row's cell array.
     The output has the fixed columns ``PRICE_COLUMNS``: fields a header
     lacks are NULL.  ``ts`` is the UTC instant; ``date`` is the day the text
     states, i.e. the trading day in the bar's own offset.  ``symbol`` is the
-    file's Symbol column, else the given fallback.
+    file's Symbol column, else the given fallback.  ``keep`` adds columns.
     """
     h, r = F.col(header), F.col(row)
 
@@ -107,6 +108,7 @@ def standardize_prices(cells: DataFrame, header: str = "_header",
         F.coalesce(F.try_to_date(F.substring(F.trim(date_text), 1, 10)),
                    utc_date(parse_file_time(date_text))).alias("date"),
         *[_typed(cell(_position(h, n)), t).alias(n) for n, t in PRICE_FIELDS],
+        *[c.alias(n) for n, c in (keep or {}).items()],
     )
 
 
@@ -114,48 +116,100 @@ def _cells_schema(width: int) -> T.StructType:
     return T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
 
 
-def read_price_files(spark: SparkSession, paths: Sequence[str], prefix: str | None = None,
-                     max_columns: int | None = None,
-                     broadcast_files: int = BROADCAST_FILES) -> DataFrame:
-    """Read CSV price files, each bound through its own header.
-
-    ``paths`` are files or folders (searched recursively).  Without a Symbol
-    column, the symbol comes from a file name ``{prefix}_{SYMBOL}.csv``.
-    ``max_columns`` is the number of cells in the widest line; when it is not
-    given, the files are scanned for it first.
-    """
-    paths = list(paths)
+def _cells(spark: SparkSession, paths: Sequence[str], glob: str | None = None,
+           max_columns: int | None = None) -> DataFrame:
+    """All lines of CSV files as arrays of text cells, with their file and place."""
+    options = {"recursiveFileLookup": True} | ({"pathGlobFilter": glob} if glob else {})
     if max_columns is None:
-        lines = spark.read.option("recursiveFileLookup", True).text(paths)
+        lines = spark.read.options(**options).text(list(paths))
         commas = F.length("value") - F.length(F.replace("value", F.lit(","), F.lit("")))
         max_columns = (lines.agg(F.max(commas)).first()[0] or 0) + 1
     reader = (spark.read.schema(_cells_schema(max_columns))
-              .option("header", False).option("mode", "PERMISSIVE")
-              .option("recursiveFileLookup", True))
-    raw = reader.csv(paths).select(
+              .option("header", False).option("mode", "PERMISSIVE").options(**options))
+    return reader.csv(list(paths)).select(
         F.array(*[F.col(f"_c{i}") for i in range(max_columns)]).alias("_cells"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
     )
-    headers = (raw.where(F.col("_block") == 0).groupBy("_file")
+
+
+def _headers(cells: DataFrame) -> DataFrame:
+    """Each file's header and the ``status`` it gives the file: loaded, or why not."""
+    headers = (cells.where(F.col("_block") == 0).groupBy("_file")
                .agg(F.min_by("_cells", "_row").alias("_header")))
     ohlc = [_position(F.col("_header"), n) for n in ("open", "high", "low", "close")]
-    usable = headers.where((_date_position(F.col("_header")) > 0)
-                           & (F.greatest(*ohlc) > 0))
-    n_files = len(raw.inputFiles())
-    if n_files <= broadcast_files:
-        usable = F.broadcast(usable)
+    return headers.withColumn("status", F.when(_date_position(F.col("_header")) == 0, "no date column")
+                              .when(F.greatest(*ohlc) == 0, "no price column").otherwise("loaded"))
+
+
+def _data_rows(cells: DataFrame, headers: DataFrame) -> DataFrame:
+    """Lines of usable files with their file's header, but for the header lines."""
     # The header line itself names the date column where a row has a date.
     at = _date_position(F.col("_header"))
-    joined = raw.join(usable, "_file").where(
+    return cells.join(headers.where("status = 'loaded'"), "_file").where(
         ~F.element_at("_cells", at).eqNullSafe(F.element_at("_header", at)))
-    from_name = None
-    if prefix is not None:
-        pattern = "^" + re.escape(prefix) + r"_(.+)\.csv$"
-        from_name = F.nullif(F.regexp_extract(
-            F.regexp_extract(F.col("_file"), r"([^/]+)$", 1), pattern, 1), F.lit(""))
-    return standardize_prices(joined, symbol=from_name)
+
+
+def _symbol_of_file(file: Column, prefix: str) -> Column:
+    """The symbol in a path ending in ``{prefix}_{SYMBOL}.csv``; null for other names."""
+    name = F.regexp_extract(F.url_decode(F.replace(file, F.lit("+"), F.lit("%2B"))), r"([^/]+)$", 1)
+    return F.nullif(F.regexp_extract(name, "^" + re.escape(prefix) + r"_(.+)\.csv$", 1), F.lit(""))
+
+
+def read_price_files(spark: SparkSession, paths: Sequence[str], prefix: str | None = None,
+                     max_columns: int | None = None,
+                     broadcast_files: int = BROADCAST_FILES) -> DataFrame:
+    """Read CSV price files, each bound through its own header.
+
+    ``paths`` are files or folders (searched recursively).  Without a Symbol
+    column, the symbol comes from a file name ``{prefix}_{SYMBOL}.csv``.
+    ``max_columns`` is the number of cells in the widest line; when it is not
+    given, the files are scanned for it first.
+    """
+    raw = _cells(spark, paths, max_columns=max_columns)
+    headers = _headers(raw)
+    if len(raw.inputFiles()) <= broadcast_files:
+        headers = F.broadcast(headers)
+    from_name = None if prefix is None else _symbol_of_file(F.col("_file"), prefix)
+    return standardize_prices(_data_rows(raw, headers), symbol=from_name)
+
+
+def import_price_archive(spark: SparkSession, folder: str, table: str, symbols: Sequence[str] | None = None,
+                         prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Load a folder of per-symbol price files into one typed table, and report on every file.
+
+    The bars are written to ``table``, with the name of their file.  Files of
+    other names, and the combined file, are ignored.  A file without a date or
+    price column is set aside and does not stop the import.  With ``symbols``,
+    only their files are read; symbols without a file are skipped.
+
+    Returns per file: file, symbol, status ('loaded', 'no date column' or 'no
+    price column'), and rows, first_date, last_date and mean_close of the bars
+    loaded.  Files of no bytes are invisible to Spark's readers and get no row.
+    """
+    glob = f"{prefix}_*.csv"
+    symbol = _symbol_of_file(F.col("_file"), prefix)
+    wanted = symbol != F.lit("combined")
+    if symbols is not None:
+        wanted = wanted & symbol.isin(list(symbols))
+    cells = _cells(spark, [folder], glob).where(wanted)
+    headers = _headers(cells)
+    rows = _data_rows(cells, headers).withColumn("_symbol", symbol)
+    keep = {"file": F.regexp_extract("_file", r"([^/]+)$", 1)}
+    standardize_prices(rows, symbol=F.col("_symbol"), keep=keep).write.mode("overwrite").parquet(table)
+    loaded = spark.read.parquet(table).groupBy("file").agg(
+        F.count(F.lit(1)).alias("rows"), F.min(utc_date("ts")).alias("first_date"),
+        F.max(utc_date("ts")).alias("last_date"), F.avg("close").alias("mean_close"))
+    files = headers.select(keep["file"].alias("file"), symbol.alias("symbol"), "status")
+    return files.join(loaded, "file", "left").select(
+        "file", "symbol", "status", F.coalesce("rows", F.lit(0)).alias("rows"), "first_date", "last_date",
+        "mean_close")
+
+
+def read_combined_prices(spark: SparkSession, folder: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """All bars from the folder's combined file, whose rows name their symbol; it must exist."""
+    return read_price_files(spark, [posixpath.join(folder, f"{prefix}_combined.csv")])
 
 
 def _symbol_files(spark: SparkSession, folder: str, prefix: str) -> list[tuple[str, str]]:

@@ -9,6 +9,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from marketlens.sources import price_files as pf
 
@@ -101,3 +102,18 @@ def test_symbol_selection_keeps_close_and_prunes_the_scan(spark, sf001):
     plan = out.getvalue()
     assert "PushedFilters: [IsNotNull(symbol), EqualTo(symbol,KWX)]" in plan
     assert select_symbols(bars).count() == bars.count()
+
+
+def test_import_takes_symbol_files_or_the_combined_one(spark, tmp_path):
+    """Made-up files: a plain one, one of a header only and the combined one."""
+    (tmp_path / "historical_prices_A-USD.csv").write_text("Date,Close\n2024-01-02 00:00:00-05:00,1.5\n2024-01-03,\n")
+    (tmp_path / "historical_prices_B.csv").write_text("Date,Close\n")
+    with pytest.raises(AnalysisException):
+        pf.read_combined_prices(spark, str(tmp_path)).collect()
+    (tmp_path / "historical_prices_combined.csv").write_text("Date,Close,Symbol\n2024-01-02,1.5,A\n2024-01-02,2,C\n")
+    report = pf.import_price_archive(spark, str(tmp_path), str(tmp_path / "bars")).orderBy("file").collect()
+    assert [(r.symbol, r.status, r.rows, r.mean_close) for r in report] == [
+        ("A-USD", "loaded", 2, 1.5), ("B", "loaded", 0, None)]
+    assert str(report[0].first_date) == "2024-01-02"
+    assert sorted((r.symbol, r.close) for r in pf.read_combined_prices(spark, str(tmp_path)).collect()) == [
+        ("A", 1.5), ("C", 2.0)]
