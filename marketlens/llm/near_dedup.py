@@ -2,8 +2,9 @@
 
 Documents are sets of word shingles.  Equal sets are folded first.  A fast
 similarity sketch of each set is cut into bands, and documents that share a
-band are candidates.  Every link is confirmed on whole shingle sets, without
-ever forming all pairs of a large group.
+band are candidates.  Bands are opened in a few rounds, and later ones only
+where documents still lie in different components.  Every link is confirmed on
+whole shingle sets, without ever forming all pairs of a large group.
 """
 
 from __future__ import annotations
@@ -20,8 +21,10 @@ from marketlens.llm.words import LOWER, mix, run_hashes, split_words, text_slice
 # A pair at a similarity of 0.8 shares one of 40 bands of 6 coordinates but for
 # about one in 200,000 times; at 0.85, one in 160 million.
 BANDS, ROWS = 40, 6
+# Bands that have been opened after each round.
+ROUNDS = (2, 10, BANDS)
 # Groups up to this many documents are compared pair by pair inside one task.
-SMALL = 128
+SMALL = 1024
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -101,9 +104,9 @@ def _sets(width: int):
             row, h = shingle_sets(batch.column("text"), width)
             edges = np.searchsorted(row, np.arange(batch.num_rows + 1))
             yield pa.RecordBatch.from_arrays([
-                batch.column("g"), batch.column("id"), pa.array(np.diff(edges)),
+                batch.column("id"), pa.array(np.diff(edges)),
                 pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(h.view(np.int64)))],
-                ["g", "id", "n", "s"])
+                ["id", "n", "s"])
     return run
 
 
@@ -118,29 +121,45 @@ def _link_small(percent: int):
         ids, n = table["id"].to_numpy(), table["n"].to_numpy()
         s = table["s"].combine_chunks()
         sizes = np.diff(s.offsets.to_numpy())
-        values, at = np.unique(s.flatten().to_numpy(), return_inverse=True)
         owner = np.repeat(np.arange(len(ids)), sizes)
-        shared = np.zeros((len(ids), len(ids)), np.float32)
+        _, at, count = np.unique(s.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        # Only what several sets hold can be shared.
+        at, owner = at[count[at] > 1], owner[count[at] > 1]
         order = np.argsort(at, kind="stable")
-        for a in range(0, len(values), 8192):
-            lo, hi = np.searchsorted(at[order], [a, a + 8192])
-            block = np.zeros((len(ids), 8192), np.float32)
-            block[owner[order[lo:hi]], at[order[lo:hi]] - a] = 1
+        at, owner = np.cumsum(np.diff(at[order], prepend=-1) > 0) - 1, owner[order]
+        shared = np.zeros((len(ids), len(ids)), np.float32)
+        for a in range(0, int(at.max(initial=-1)) + 1, 8192):
+            lo, hi = np.searchsorted(at, [a, a + 8192])
+            block = np.zeros((len(ids), int(at[hi - 1]) - a + 1), np.float32)
+            block[owner[lo:hi], at[lo:hi] - a] = 1
             shared += block @ block.T
         apart = sizes[:, None] + sizes[None, :] - 2 * np.rint(shared).astype(np.int64)
         near = _linked(n[:, None], n[None, :], apart, percent)
-        root, links = np.arange(len(ids)), []
-        for a, b in np.argwhere(np.triu(near, 1)):
-            if root[a] != root[b]:
-                root[root == root[b]] = root[a]
-                links.append((ids[a], ids[b]))
-        return pa.table({"a": pa.array([x[0] for x in links], pa.int64()),
-                         "b": pa.array([x[1] for x in links], pa.int64())})
+        left, a, b = np.ones(len(ids), bool), [], []
+        while left.any():
+            front = np.flatnonzero(left)[:1]
+            left[front] = False
+            while len(front):
+                reach = near[front]
+                new = np.flatnonzero(reach.any(0) & left)
+                a.append(ids[front][reach[:, new].argmax(0)])
+                b.append(ids[new])
+                left[new] = False
+                front = new
+        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
     return run
 
 
+def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add what ``groups`` (g, ...) say of each row's group; a large group is met in many tasks."""
+    shares = F.expr(f"m div {SMALL} + 1")
+    keyed = rows.withColumn("share", F.pmod(F.xxhash64("id"), shares))
+    spread = groups.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), shares - 1)))
+    return keyed.join(spread.drop("m"), ["g", "share"], "left").drop("share")
+
+
 def _split_large(groups: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Links of large groups (g, id, n, s), and smaller groups for what they miss.
+    """Links of large groups (g, m, id, c, n, s), and smaller groups for what they miss.
 
     Every set is replaced by its difference from a centre, the shingles that
     most of about 64 members have, which leaves the differences between sets
@@ -148,51 +167,53 @@ def _split_large(groups: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]
     whose own differences have nothing in common are both linked to the set
     nearest to the centre, so one comparison per document finds those.  Any
     other linked pair shares a difference, among its rarest few; documents
-    meet there again, in groups of about half the size or less.
+    meet there again, in groups of about half the size or less, but only where
+    their components ``c`` still differ.
     """
-    size = groups.groupBy("g").agg(F.count("*").alias("m"))
-    some = groups.join(size, "g").filter("pmod(xxhash64(id), m) < 64").select("g", "s")
-    common = (some.select("g", F.explode("s").alias("x")).groupBy("g", "x")
-              .agg(F.count("*").alias("c")).join(some.groupBy("g").agg(F.count("*").alias("m")), "g")
-              .filter("2 * c > m").groupBy("g").agg(F.collect_list("x").alias("common")))
-    own = F.array_except("s", "common")
-    missing = F.array_except("common", "s")
-    parts = checkpointed(groups.join(common, "g", "left").withColumn(
-        "common", F.coalesce("common", F.array().cast("array<long>"))).select(
-        "g", "id", "n", F.concat(own, missing).alias("s")))
+    some = groups.filter("pmod(xxhash64(id), m) < 64")
+    common = (some.select("g", "m", F.explode("s").alias("x")).groupBy("g", "m", "x")
+              .agg(F.count("*").alias("k")).join(some.groupBy("g").agg(F.count("*").alias("of")), "g")
+              .filter("2 * k > of").groupBy("g", "m").agg(F.collect_list("x").alias("common")))
+    centre = F.coalesce("common", F.array().cast("array<long>"))
+    parts = checkpointed(_with_group(groups, common).select(
+        "g", "m", "id", "c", "n", F.concat(F.array_except("s", centre), F.array_except(centre, "s")).alias("s")))
     reach = (100 - percent) / (100 + percent)
-    nearest = parts.groupBy("g").agg(F.min_by(
-        F.struct("id", "n", "s"), F.struct(F.size("s") - reach * F.col("n"), "id")).alias("hub"))
+    nearest = parts.groupBy("g", "m").agg(F.min_by(
+        F.struct("id", "c", "n", "s"), F.struct(F.size("s") - reach * F.col("n"), "id")).alias("hub"))
     apart = F.size("s") + F.size("hub.s") - 2 * F.size(F.array_intersect("s", "hub.s"))
-    links = parts.join(nearest, "g").filter(
-        _linked(F.col("n"), F.col("hub.n"), apart, percent)).select(
-        F.col("id").alias("a"), F.col("hub.id").alias("b")).filter("a <> b")
-    each = checkpointed(parts.select("g", "id", "n", F.size("s").alias("d"),
-                                     F.explode("s").alias("x")))
-    rare = each.groupBy("g", "x").agg(F.count("*").alias("c")).filter("c > 1")
+    met = checkpointed(_with_group(parts, nearest).withColumn(
+        "near", _linked(F.col("n"), F.col("hub.n"), apart, percent)).select(
+        "g", "id", "n", "s", "near", F.col("hub.id").alias("hub"),
+        F.when(F.col("near"), F.col("hub.c")).otherwise(F.col("c")).alias("c")))
+    links = met.filter("near AND id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b"))
+    each = met.select("g", "id", "n", "c", F.size("s").alias("d"), F.explode("s").alias("x"))
+    places = each.groupBy("g", "x").agg(
+        F.count("*").alias("m"), F.min("c").alias("lo"), F.max("c").alias("hi")).filter("lo < hi").drop("lo", "hi")
     # Whole numbers, as a rounded fraction would lose links at exactly ``percent``.
     most = F.expr(f"n * {100 - percent} div {percent} + 1")
-    places = F.sort_array(F.collect_list(F.struct("c", "x")))
-    prefix = each.join(rare, ["g", "x"]).groupBy("g", "id", "n", "d").agg(places.alias("p")).select(
-        "g", "id", "n", F.explode(F.slice("p", 1, F.greatest(
+    by_rarity = F.sort_array(F.collect_list(F.struct("m", "x")))
+    prefix = each.join(places, ["g", "x"]).groupBy("g", "id", "n", "d").agg(by_rarity.alias("p")).select(
+        "g", "id", F.explode(F.slice("p", 1, F.greatest(
             most - (F.col("d") - F.size("p")), F.lit(0)).cast("int"))).alias("p"))
-    smaller = prefix.join(parts, ["g", "id", "n"]).select(
-        F.xxhash64("g", "p.x").alias("g"), "id", "n", "s")
+    smaller = prefix.join(met, ["g", "id"]).select(
+        F.xxhash64("g", "p.x").alias("g"), "p.m", "id", "c", "n", "s")
     return links, smaller
 
 
 def _confirmed_links(groups: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect what is similar within groups (g, id, n, s)."""
+    """Links (a, b) that connect what is similar within groups (g, m, id, c, n, s).
+
+    ``m`` is the group's size or more, and ``c`` the component found so far.
+    """
     found = []
     while True:
         groups = checkpointed(groups)
-        size = groups.groupBy("g").agg(F.count("*").alias("m")).filter("m > 1")
-        small = groups.join(size.filter(F.col("m") <= SMALL), "g", "left_semi")
-        found.append(small.groupBy("g").applyInArrow(_link_small(percent), "a long, b long"))
-        large = size.filter(F.col("m") > SMALL)
+        found.append(groups.filter(F.col("m") <= SMALL).groupBy("g").applyInArrow(
+            _link_small(percent), "a long, b long"))
+        large = groups.filter(F.col("m") > SMALL)
         if large.isEmpty():
             break
-        links, groups = _split_large(groups.join(large, "g", "left_semi"), percent)
+        links, groups = _split_large(large, percent)
         found.append(links)
     out = found[0]
     for links in found[1:]:
@@ -200,6 +221,29 @@ def _confirmed_links(groups: DataFrame, percent: int) -> DataFrame:
     return out
 
 
+def _components(docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
+    """(id, component) of the linked ones among ``classes`` (id, bands)."""
+    bands = classes.select("id", F.posexplode("bands").alias("i", "g"))
+    shared = bands.groupBy("g").agg(F.min("id").alias("a"), F.max("id").alias("b")).filter("a < b")
+    members = checkpointed(bands.join(shared, "g", "left_semi"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(
+        members.select("id").distinct(), "id")
+    sets = checkpointed(texts.mapInArrow(_sets(width), "id long, n long, s array<long>"))
+    found = members.select("id", F.col("id").alias("component")).limit(0)
+    for start, end in zip((0, *ROUNDS), ROUNDS):
+        now = members.filter(F.col("i").between(start, end - 1)).join(found, "id", "left").select(
+            "g", "id", F.coalesce("component", "id").alias("c"))
+        # Bands with the same members need to be opened once.
+        opened = now.groupBy("g").agg(
+            F.count("*").alias("m"), F.min("c").alias("lo"), F.max("c").alias("hi"),
+            F.bit_xor(F.xxhash64("id")).alias("who")).filter("lo < hi").groupBy("who", "m").agg(
+            F.min("g").alias("g")).select("g", "m")
+        links = _confirmed_links(now.join(opened, "g").join(sets, "id").select(
+            "g", "m", "id", "c", "n", "s"), percent)
+        found = connected_components(links.union(found.select("id", "component")))
+    return found
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by a similarity of ``percent`` or more.
 
@@ -217,14 +261,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     key = ["n_shingles", "set_key", "set_check"]
     classes = checkpointed(signed.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*key).agg(
         F.min("doc_id").alias("id"), F.min("bands").alias("bands")))
-    bands = classes.select("id", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.min("id").alias("b"), F.max("id").alias("top")).filter("b < top")
-    candidates = connected_components(
-        bands.join(shared, "band").select(F.col("id").alias("a"), "b"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(candidates, "id")
-    groups = texts.select(F.col("component").alias("g"), "id", "text").mapInArrow(
-        _sets(width), "g long, id long, n long, s array<long>")
-    components = connected_components(_confirmed_links(groups, percent))
+    components = _components(docs, classes, width, percent)
     found = classes.join(components, "id", "left").select(
         *key, F.coalesce("component", "id").alias("component_id"))
     return signed.join(found, key, "left").select(

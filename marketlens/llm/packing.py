@@ -8,6 +8,7 @@ closed.  What the partitions leave open is merged at the end.
 from __future__ import annotations
 
 import base64
+import re
 import uuid
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
@@ -24,6 +25,8 @@ from marketlens.session import shared_dir
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 END_OF_TEXT = "<|endoftext|>"
 END_OF_DOCUMENT = b"\0\0\0\0"
+# White space so long that the pattern above can't be matched against it.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 _PIECE = ("start long, length long, doc_tokens long, sequence_id long, offset long, "
           "open boolean, ids binary")
 
@@ -50,6 +53,12 @@ class TokenBytes(dict):
         self.limit = limit
 
     def whole(self, text: str) -> bytes:
+        long = LONG_SPACE.search(text) if len(text) >= 100_000 else None
+        if long:
+            # The last blank belongs to what follows; the others are one piece.
+            start, end = long.start(), long.end() - (long.end() < len(text))
+            piece = self.encoding._encode_single_piece(text[start:end])
+            return self.whole(text[:start]) + np.array(piece, "<u4").tobytes() + self.whole(text[end:])
         ids = (self.encoding.encode(text, allowed_special="all") if END_OF_TEXT in text
                else self.encoding.encode_ordinary(text))
         return np.array(ids, "<u4").tobytes()

@@ -21,6 +21,8 @@ def test_packed_pieces_join_to_the_tokens_of_each_text(spark, sf001):
     # Made-up texts that hold the vocabulary's end-of-text marker.
     texts += ["<|endoftext|>", "a <|endoftext|> b", "a<|endoftext|>\n b  <|endoftext|><|endoftext|",
               "x \n<|endoftext|>"]
+    # Made-up pages of almost nothing but white space.
+    texts += [" " * 1_000_000, "a" + "\n" * 1_000_000 + "b c", "x \u3000" + " \n" * 500_000 + " y  z"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     pieces = pack_documents(docs, os.path.join(folder, "byte_bpe_50k.tiktoken")).toPandas()
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
