@@ -22,9 +22,10 @@ from marketlens.llm.words import LOWER, mix, run_hashes, split_words, text_slice
 # about one in 200,000 times; at 0.85, one in 160 million.
 BANDS, ROWS = 40, 6
 # Bands that have been opened after each round.
-ROUNDS = (2, 10, BANDS)
-# Groups up to this many documents are compared pair by pair inside one task.
-SMALL = 1024
+ROUNDS = (4, BANDS)
+# Groups up to this many documents are compared pair by pair inside one task, in
+# matrices of some 16 MB.
+SMALL = 2048
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -116,7 +117,7 @@ def _linked(n_a, n_b, difference, percent: int):
 
 
 def _link_small(percent: int):
-    """Links that connect the documents of one small group, a spanning forest."""
+    """Links that connect the similar documents of one small group."""
     def run(table: pa.Table) -> pa.Table:
         ids, n = table["id"].to_numpy(), table["n"].to_numpy()
         s = table["s"].combine_chunks()
@@ -133,20 +134,17 @@ def _link_small(percent: int):
             block = np.zeros((len(ids), int(at[hi - 1]) - a + 1), np.float32)
             block[owner[lo:hi], at[lo:hi] - a] = 1
             shared += block @ block.T
-        apart = sizes[:, None] + sizes[None, :] - 2 * np.rint(shared).astype(np.int64)
+        sizes, n = sizes.astype(np.int32), n.astype(np.int32)
+        apart = sizes[:, None] + sizes[None, :] - 2 * np.rint(shared).astype(np.int32)
         near = _linked(n[:, None], n[None, :], apart, percent)
-        left, a, b = np.ones(len(ids), bool), [], []
-        while left.any():
-            front = np.flatnonzero(left)[:1]
-            left[front] = False
+        # Each set hangs right under the smallest id that links lead to.
+        root = np.full(len(ids), -1)
+        for first in np.argsort(ids):
+            front = np.array([first]) if root[first] < 0 else np.zeros(0, int)
             while len(front):
-                reach = near[front]
-                new = np.flatnonzero(reach.any(0) & left)
-                a.append(ids[front][reach[:, new].argmax(0)])
-                b.append(ids[new])
-                left[new] = False
-                front = new
-        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+                root[front] = first
+                front = np.flatnonzero(near[front].any(0) & (root < 0))
+        return pa.table({"a": ids, "b": ids[root]}).filter(pa.array(root != np.arange(len(ids))))
     return run
 
 
