@@ -50,6 +50,12 @@ def edit_distance_within(pattern: str, text: str) -> int:
     return best
 
 
+def _inside_a_word(text: str, start: int, end: int) -> bool:
+    """Whether ``text[start:end]`` begins or ends in the middle of a word."""
+    joined = lambda i: 0 < i < len(text) and text[i - 1].isalnum() and text[i].isalnum()
+    return joined(start) or joined(end)
+
+
 class ItemIndex:
     """Pieces of items in an automaton, with the edit budget of each item."""
 
@@ -79,6 +85,8 @@ class ItemIndex:
                 if found.get(item) == 0 or (i, start) in tried:
                     continue
                 tried.add((i, start))
+                if budget == 0 and _inside_a_word(text, start, end + 1):
+                    continue
                 distance = edit_distance_within(
                     pattern, text[max(0, start - budget):start + len(pattern) + budget])
                 if distance <= budget:
@@ -87,15 +95,15 @@ class ItemIndex:
 
 
 def find_benchmark_items(docs: DataFrame, items: DataFrame, edit_rate: float = 0.05,
-                         min_chars: int = 40, block: int = 20_000) -> DataFrame:
+                         block: int = 20_000) -> DataFrame:
     """Per row of ``docs``: doc_id, ``items`` found and their ``distances``.
 
     ``items`` (item_id, text) are a stated set of queries; they are sent to
     the tasks in blocks of ``block``, each searched against all documents.  An
     item counts as found when some part of the whole text is within
     ``edit_rate`` edits per character of it, apart from capitals and white
-    space.  Items without id, or with under ``min_chars`` characters, prove
-    nothing and are left out.  Null and empty texts hold no item, and repeated
+    space; an item too short for a whole edit must occur unchanged, as words of
+    its own.  Items without id or text are left out.  Null and empty texts hold no item, and repeated
     rows get the same answer; other columns are not read.
     """
     kept = (items.select("item_id", "text").dropna().dropDuplicates()
@@ -108,7 +116,7 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, edit_rate: float = 0
                         F.array().cast("array<int>").alias("distances"))
     for b in [r.block for r in kept.select("block").distinct().collect()]:
         texts = [(r.item_id, normalise(r.text)) for r in kept.filter(F.col("block") == b).collect()]
-        texts = sorted(t for t in texts if len(t[1]) >= min_chars)
+        texts = sorted(t for t in texts if t[1])
         if texts:
             found = found.mapInArrow(_searcher(texts, edit_rate), shape)
     return found.drop("text")
