@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import (
+    HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer, VarianceThresholdSelector,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,22 +35,31 @@ def prompt_parts(training: DataFrame) -> DataFrame:
 
 
 def fit_classifier(train: DataFrame, max_iter: int = 50, reg: float = 0.0) -> PipelineModel:
-    """Fit headline -> label on rows with columns ``headline`` and ``label``."""
+    """Fit headline -> label on rows with columns ``headline`` and ``label``.
+
+    Every step of the regression sends sums over all features to the driver.
+    Features that are the same in every headline, mostly hash values of no
+    word, can't change the model and are left out; a third level of summing
+    keeps the number of parts small when there are many partitions.
+    """
     indexer = StringIndexer(inputCol="label", outputCol="label_idx",
                             stringOrderType="alphabetAsc")
     label_model = indexer.fit(train)
-    pipeline = Pipeline(stages=[
+    words = Pipeline(stages=[
         label_model,
         RegexTokenizer(inputCol="headline", outputCol="tokens", pattern=r"[^\p{L}\p{Nd}']+",
                        toLowercase=True),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=HASH_FEATURES),
-        IDF(inputCol="tf", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label_idx", family="multinomial",
-                           maxIter=max_iter, regParam=reg),
-        IndexToString(inputCol="prediction", outputCol="predicted_label",
-                      labels=label_model.labels),
-    ])
-    return pipeline.fit(train)
+        IDF(inputCol="tf", outputCol="tfidf"),
+        VarianceThresholdSelector(featuresCol="tfidf", outputCol="features"),
+    ]).fit(train).stages
+    if not words[-1].selectedFeatures:  # equal headlines: the regression needs some feature
+        words = words[:-1]
+    regression = LogisticRegression(featuresCol=words[-1].getOutputCol(), labelCol="label_idx",
+                                    family="multinomial", maxIter=max_iter, regParam=reg, aggregationDepth=3)
+    fitted = regression.fit(PipelineModel(words).transform(train))
+    return PipelineModel([*words, fitted, IndexToString(
+        inputCol="prediction", outputCol="predicted_label", labels=label_model.labels)])
 
 
 def classify(model: PipelineModel, rows: DataFrame, text: str = "headline") -> DataFrame:
@@ -58,7 +69,7 @@ def classify(model: PipelineModel, rows: DataFrame, text: str = "headline") -> D
     scored = PipelineModel(model.stages[1:]).transform(src)
     out = scored.withColumn("confidence", F.array_max(vector_to_array("probability")))
     out = out.withColumn("sentiment", F.col("predicted_label"))
-    drop = ["tokens", "tf", "features", "rawPrediction", "probability", "prediction",
+    drop = ["tokens", "tf", "tfidf", "features", "rawPrediction", "probability", "prediction",
             "predicted_label"]
     out = out.drop(*drop)
     return out.withColumnRenamed("headline", text) if text != "headline" else out

@@ -37,3 +37,18 @@ def test_training_and_classification_laws(spark, sf01):
         assert 1 / 3 - 1e-9 <= r.confidence <= 1 + 1e-9
         by_text.setdefault(r.headline, set()).add((r.sentiment, round(r.confidence, 12)))
     assert all(len(v) == 1 for v in by_text.values())
+
+
+def test_the_model_holds_only_features_that_vary(spark):
+    rows = [("shares rise", "positive"), ("shares fall", "negative"), ("shares rest", "neutral")] * 4
+    train = spark.createDataFrame(rows, "headline string, label string")
+    model = m.clf.fit_classifier(train)
+    assert model.stages[-2].numFeatures == 3
+    assert {(r.headline, r.sentiment) for r in m.clf.classify(model, train.drop("label")).collect()} == set(rows)
+
+
+def test_equal_headlines_still_give_a_model(spark):
+    rows = [("same", "positive"), ("same", "positive"), ("same", "negative")]
+    train = spark.createDataFrame(rows, "headline string, label string")
+    row = m.clf.classify(m.clf.fit_classifier(train), train.limit(1)).first()
+    assert row.sentiment == "positive" and abs(row.confidence - 2 / 3) < 1e-3
