@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+import random
+from datetime import datetime, timedelta
+from pathlib import Path
+
+import pytest
+
 from marketlens.operators import recommend as r
 from marketlens.operators.risk import risk_screen
+from marketlens.plans import market, products
 from marketlens.plans.market import stock_feature_table
-from marketlens.sources.tables import read_table
+from marketlens.session import output_dir
+from marketlens.sources.tables import SCHEMAS, read_table
 from tests.compare import frames_equal
 
 
@@ -40,3 +48,27 @@ def test_salted_match_equals_the_broadcast_match(spark, odd):
                            salt_buckets=5).toPandas()
     assert len(broadcast) > 0
     frames_equal(salted, broadcast, ["user_id", "symbol"])
+
+
+@pytest.fixture(scope="module")
+def many_symbols(spark, tmp_path_factory):
+    """Made-up tables: 300 symbols with 31 bars each, and 3,000 investors of mixed tiers."""
+    rng, root, day = random.Random(5), str(tmp_path_factory.mktemp("many")), datetime(2024, 1, 1)
+    bars = [(f"S{i}", day + timedelta(days=k), *[rng.uniform(90, 91 + i % 9)] * 4, 10, 0.0, 0.0, None, day)
+            for i in range(300) for k in range(31)]
+    tiers = ["conservative", "moderate", "aggressive", None]
+    investors = [(i, 30, 1e4 + i, 9, rng.choice(tiers), 1e5 + i, 0.1, None, day) for i in range(3000)]
+    for name, rows in {"bars": bars, "investors": investors, "listings": [], "forecasts": [],
+                       "scored_headlines": []}.items():
+        schema = ", ".join(f"{c} {t}" for c, t in SCHEMAS[name])
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+@pytest.mark.parametrize("name, product", [("recommendations", market.recommendations),
+                                           ("investor_advice", products.investor_advice)])
+def test_repeated_symbol_lists_take_little_space(spark, many_symbols, name, product):
+    rows = product(spark, many_symbols).count()
+    size = sum(f.stat().st_size for f in Path(output_dir(spark, name)).glob("*.parquet"))
+    assert rows > 300_000
+    assert size < 0.2 * rows
