@@ -7,10 +7,12 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.operators import recommend as r
 from marketlens.operators.risk import risk_screen
 from marketlens.plans import market, products
+from marketlens.plans.loaders import REPETITIVE, write_table
 from marketlens.plans.market import stock_feature_table
 from marketlens.session import output_dir
 from marketlens.sources.tables import SCHEMAS, read_table
@@ -72,3 +74,13 @@ def test_repeated_symbol_lists_take_little_space(spark, many_symbols, name, prod
     size = sum(f.stat().st_size for f in Path(output_dir(spark, name)).glob("*.parquet"))
     assert rows > 300_000
     assert size < 0.2 * rows
+
+
+def test_repeats_of_a_long_list_take_little_space(spark, tmp_path):
+    """A list of 9,001 made-up numbers, 600 times over."""
+    length, times = 9001, 600
+    rows = spark.range(0, length * times, 1, 1).select(
+        F.xxhash64(F.col("id") % length).cast("double").alias("x"))
+    write_table(rows, str(tmp_path / "lists"), options=REPETITIVE)
+    size = sum(f.stat().st_size for f in (tmp_path / "lists").glob("*.parquet"))
+    assert size < 0.2 * length * times
