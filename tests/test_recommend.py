@@ -76,6 +76,19 @@ def test_repeated_symbol_lists_take_little_space(spark, many_symbols, name, prod
     assert size < 0.2 * rows
 
 
+def test_investors_of_one_file_spread_over_tasks(spark, tmp_path):
+    """40,000 made-up investors in one file, those of a tier next to each other."""
+    columns = [F.lit(None).cast(t).alias(c) for c, t in SCHEMAS["investors"][1:] if c != "risk_preference"]
+    tier = F.when(F.col("id") < 20_000, "conservative").otherwise("aggressive").alias("risk_preference")
+    spark.range(0, 40_000, 1, 1).select(F.col("id").alias("user_id"), tier, *columns).write.parquet(
+        str(tmp_path / "investors.parquet"))
+    investors = market.investors_by_tier(spark, str(tmp_path))
+    per_task = investors.groupBy(F.spark_partition_id(), "risk_preference").count().collect()
+    assert len(per_task) == 2 * 8
+    assert sum(r["count"] for r in per_task) == 40_000
+    assert max(r["count"] for r in per_task) < 3_000
+
+
 def test_repeats_of_a_long_list_take_little_space(spark, tmp_path):
     """A list of 9,001 made-up numbers, 600 times over."""
     length, times = 9001, 600
